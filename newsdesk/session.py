@@ -53,3 +53,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's intermediate output, under shared storage.
+
+    It lives under the checkpoint folder the cluster names, or else under
+    the SQL warehouse; both are shared by all executors. Each call gives a
+    new path, so concurrent or repeated runs never touch each other's files.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/newsdesk-runs/{name}-{uuid.uuid4().hex}"
