@@ -17,6 +17,9 @@ BRACKET_TOKENS = r"\([^()\s]*|\)|[^()\s]+"
 
 NODE_TYPE = "struct<node_id:int,parent_id:int,depth:int,label:string,first_token:int>"
 CLOSE_TYPE = "struct<node_id:int,last_token:int>"
+WORD_TYPE = "struct<node_id:int,word:string>"
+NODES_TYPE = ("array<struct<node_id:int,parent_id:int,depth:int,label:string,first_token:int,"
+              "last_token:int,word:string>>")
 
 
 def _col(c: Column | str) -> Column:
@@ -41,12 +44,12 @@ def normalized_parse(parse: Column | str) -> Column:
 
 
 def constituents(parse: Column | str) -> Column:
-    """``array<struct<node_id, parent_id, depth, label, first_token, last_token>>`` or ``[]``.
+    """``array<struct<node_id, parent_id, depth, label, first_token, last_token, word>>`` or ``[]``.
 
     Every opening bracket with a label starts a node, numbered in order;
     the outermost wrapper is node 0 with depth 0 and no parent. Token
-    positions are 1-based leaf positions. ``MD`` is read as ``VB``.
-    An unbalanced parse gives an empty array.
+    positions are 1-based leaf positions; ``word`` is set on leaves. ``MD``
+    is read as ``VB``. An unbalanced parse gives an empty array.
     """
     tokens = F.regexp_extract_all(_col(parse), F.lit(BRACKET_TOKENS), 0)
     start = F.struct(
@@ -55,6 +58,7 @@ def constituents(parse: Column | str) -> Column:
         F.array().cast(f"array<{CLOSE_TYPE}>").alias("closes"),
         F.lit(0).alias("words"),
         F.lit(False).alias("bad"),
+        F.array().cast(f"array<{WORD_TYPE}>").alias("leaves"),
     )
 
     def step(acc: Column, tok: Column) -> Column:
@@ -74,6 +78,7 @@ def constituents(parse: Column | str) -> Column:
             acc["closes"].alias("closes"),
             acc["words"].alias("words"),
             acc["bad"].alias("bad"),
+            acc["leaves"].alias("leaves"),
         )
         on_close = F.struct(
             F.when(depth > 0, F.slice(acc["stack"], 1, depth - 1)).otherwise(acc["stack"]).alias("stack"),
@@ -83,10 +88,14 @@ def constituents(parse: Column | str) -> Column:
              .otherwise(acc["closes"]).alias("closes"),
             acc["words"].alias("words"),
             (acc["bad"] | (depth == 0)).alias("bad"),
+            acc["leaves"].alias("leaves"),
         )
         on_word = F.struct(
             acc["stack"].alias("stack"), acc["nodes"].alias("nodes"), acc["closes"].alias("closes"),
             (acc["words"] + 1).alias("words"), acc["bad"].alias("bad"),
+            F.when(depth > 0, F.concat(acc["leaves"], F.array(F.struct(
+                F.element_at(acc["stack"], -1).alias("node_id"), tok.alias("word")))))
+             .otherwise(acc["leaves"]).alias("leaves"),
         )
         return (F.when(tok.startswith("("), on_open)
                 .when(tok == ")", on_close)
@@ -94,12 +103,13 @@ def constituents(parse: Column | str) -> Column:
 
     def finish(acc: Column) -> Column:
         closes = F.array_sort(acc["closes"])
+        words = F.map_from_entries(acc["leaves"])
         merged = F.transform(acc["nodes"], lambda n, i: F.struct(
             n["node_id"].alias("node_id"), n["parent_id"].alias("parent_id"), n["depth"].alias("depth"),
             n["label"].alias("label"), n["first_token"].alias("first_token"),
-            F.element_at(closes, i + 1)["last_token"].alias("last_token")))
+            F.element_at(closes, i + 1)["last_token"].alias("last_token"),
+            F.try_element_at(words, n["node_id"]).alias("word")))
         ok = ~acc["bad"] & (F.size(acc["stack"]) == 0) & (F.size(acc["nodes"]) > 0)
-        return F.when(ok, merged).otherwise(F.array().cast(
-            "array<struct<node_id:int,parent_id:int,depth:int,label:string,first_token:int,last_token:int>>"))
+        return F.when(ok, merged).otherwise(F.array().cast(NODES_TYPE))
 
     return F.aggregate(tokens, start, step, finish)

@@ -58,16 +58,18 @@ def match_all(texts: DataFrame, keys: Sequence[str], tokens_col: str, lexicon: D
     return grams.join(broadcast_if_small(lex, LEXICON_BROADCAST_ROWS), "phrase", "inner")
 
 
-def leftmost_longest(hits: DataFrame, keys: Sequence[str], rank: Sequence[Column] = ()) -> DataFrame:
+def leftmost_longest(hits: DataFrame, keys: Sequence[str], rank: Sequence[Column] = (),
+                     longest: bool = True) -> DataFrame:
     """Keep non-overlapping hits, scanning each text left to right.
 
-    At a position where hits start, the one with most tokens wins (then
-    ``rank``, ascending); it is kept and the scan resumes after its last
-    token; otherwise the scan moves one token on. The hits of a text are
-    folded in position order, carrying the next free position.
+    At a position where hits start, the one with most tokens wins (the one
+    with fewest when ``longest`` is false; then ``rank``, ascending); it is
+    kept and the scan resumes after its last token; otherwise the scan
+    moves one token on. The hits of a text are folded in position order,
+    carrying the next free position.
     """
     value_cols = ["start"] + [c for c in hits.columns if c not in keys and c != "start"]
-    order = [F.desc("n_tokens"), *rank]
+    order = [F.desc("n_tokens") if longest else F.asc("n_tokens"), *rank]
     best = first_n_per_group(hits, [*keys, "start"], order, 1)
     per_text = best.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*value_cols))).alias("hits"))
     item_type = per_text.schema["hits"].dataType

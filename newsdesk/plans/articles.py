@@ -90,6 +90,13 @@ def constituent_nodes(sentences: DataFrame) -> DataFrame:
                     "n.first_token", "n.last_token"))
 
 
+def constituent_words(sentences: DataFrame) -> DataFrame:
+    """Node rows as :func:`constituent_nodes` plus ``word`` (set on leaves)."""
+    return (sentences.where(F.col("parse_sentence").isNotNull())
+            .select("doc_id", "sent_pos", F.explode(constituents("parse_sentence")).alias("n"))
+            .select("doc_id", "sent_pos", "n.*"))
+
+
 def token_spellings(sentences: DataFrame) -> DataFrame:
     """``(token_lower, token, cnt)``: how often each spelling of each word occurs."""
     return (sentences.select(F.explode(whitespace_tokens("sentence")).alias("token"))
@@ -157,28 +164,43 @@ def actor_phrase_matches(lead: DataFrame, actors: DataFrame, agents: DataFrame)
     return kept.select("doc_id", "sent_pos", "start", "n_tokens", "phrase", "kind")
 
 
-def actor_codes_at_date(sentences: DataFrame, actors: DataFrame) -> DataFrame:
-    """The code each mentioned dictionary actor held on the story date.
-
-    A phrase belonging to several entries takes the highest entry number.
-    Among that entry's roles, the first dated role whose half-open range
-    holds the date wins, else the first undated role, else null.
-    """
+def winning_roles(actors: DataFrame) -> DataFrame:
+    """Actor lexicon rows of the entry that wins each phrase (the highest entry number)."""
     lex = actor_lexicon(actors)
     winner = lex.groupBy("phrase").agg(F.max("entry_no").alias("entry_no"))
-    roles = lex.join(winner, ["phrase", "entry_no"], "left_semi")
-    mentions = (match_all(sentence_tokens(sentences), ["doc_id", "story_date"], "tokens",
-                          roles.select("phrase").distinct())
-                .select("doc_id", "phrase", "story_date").distinct())
+    return lex.join(winner, ["phrase", "entry_no"], "left_semi")
+
+
+def codes_at_date(mentions: DataFrame, actors: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``code``: the role each mentioned phrase held on ``story_date``.
+
+    ``mentions`` has ``keys``, ``phrase`` and ``story_date``. Among the
+    winning entry's roles, the first dated role whose half-open range holds
+    the date wins, else the first undated role, else null.
+    """
+    roles = winning_roles(actors)
     d = F.col("story_date")
     dated = F.col("valid_from").isNotNull() | F.col("valid_to").isNotNull()
     holds = ((F.col("valid_from").isNull() | (d >= F.col("valid_from")))
              & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))
-    return (mentions.join(roles, "phrase", "inner")
-            .groupBy("doc_id", "phrase", "story_date")
+    return (mentions.join(roles, "phrase", "left")
+            .groupBy(*keys, "phrase", "story_date")
             .agg(F.min_by("code", F.when(dated & holds, F.col("priority"))).alias("_dated"),
                  F.min_by("code", F.when(~dated, F.col("priority"))).alias("_plain"))
-            .select("doc_id", "phrase", "story_date", F.coalesce("_dated", "_plain").alias("code")))
+            .select(*keys, "phrase", "story_date", F.coalesce("_dated", "_plain").alias("code")))
+
+
+def actor_codes_at_date(sentences: DataFrame, actors: DataFrame) -> DataFrame:
+    """The code each mentioned dictionary actor held on the story date.
+
+    A phrase belonging to several entries takes the highest entry number.
+    Among that entry's roles, the first dated role whose half-open range
+    holds the date wins, else the first undated role, else null.
+    """
+    phrases = winning_roles(actors).select("phrase").distinct()
+    mentions = (match_all(sentence_tokens(sentences), ["doc_id", "story_date"], "tokens", phrases)
+                .select("doc_id", "phrase", "story_date").distinct())
+    return codes_at_date(mentions, actors, ["doc_id"])
 
 
 # ---------------------------------------------------------------- jobs

@@ -66,3 +66,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/newsdesk-runs/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new run folder and read it back.
+
+    Used at stage boundaries that several later steps read: the stage is
+    computed once, and the rest of the plan no longer depends on its
+    lineage, so a lost executor does not force a recomputation from the
+    raw input.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -108,7 +108,7 @@ def test_constituents_brute_force(spark, odd_dir):
     rows = articles.sentences_of(spark, odd_dir, articles.LEAD).where(F.col("parse_sentence").isNotNull())
     got = rows.select("parse_sentence", constituents("parse_sentence").alias("nodes")).collect()
     for r in got:
-        assert [tuple(n) for n in r.nodes] == _brute_force_tree(r.parse_sentence)
+        assert [tuple(n)[:6] for n in r.nodes] == _brute_force_tree(r.parse_sentence)
 
 
 def test_unbalanced_parse_gives_no_nodes(spark):
@@ -118,6 +118,7 @@ def test_unbalanced_parse_gives_no_nodes(spark):
     assert got[0] == [] and got[1] == []
     labels = [n.label for n in got[2]]
     assert labels == ["ROOT", "S", "NP", "NNP", "VP", "VB", "VP", "VB"]
+    assert [n.word for n in got[2]] == [None, None, None, "A", None, "will", None, "go"]
     assert got[2][0].first_token == 1 and got[2][0].last_token == 3
 
 
