@@ -1,8 +1,9 @@
 """Tree navigation inside one sentence row.
 
 A parsed sentence carries its constituents as an array ``nodes`` whose
-index is ``node_id``. These helpers build column expressions that look up a
-node, its children or its ancestors within that array, so structural
+index is ``node_id``, and the child ids of each node as ``kids``. These
+helpers build column expressions that look up a node, its children or its
+ancestors within those arrays, so structural
 questions (the verb of a phrase, the subject of a clause, the nearest noun
 phrase above a word) are answered per row, without joins or shuffles.
 """
@@ -15,6 +16,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NODES = "nodes"
+KIDS = "kids"
+
+
+def child_index(nodes: Column) -> Column:
+    """``array<array<int>>``: the child ids of every node, indexed by ``node_id``.
+
+    Built once per sentence so that later child lookups cost the number of
+    children rather than a scan of the whole tree.
+    """
+    return F.transform(nodes, lambda n: F.transform(F.filter(nodes, lambda c: c["parent_id"] == n["node_id"]),
+                                                    lambda c: c["node_id"]))
 
 
 def node(node_id: Column) -> Column:
@@ -31,10 +43,11 @@ def parent_of(node_id: Column) -> Column:
 
 
 def children(node_id: Column, where: Callable[[Column], Column] | None = None) -> Column:
-    """Children of ``node_id`` in order, optionally filtered."""
-    if where is None:
-        return F.filter(F.col(NODES), lambda n: n["parent_id"] == node_id)
-    return F.filter(F.col(NODES), lambda n: (n["parent_id"] == node_id) & where(n))
+    """Children of ``node_id`` in order, optionally filtered (needs the ``kids`` index)."""
+    ids = F.coalesce(F.when(node_id.isNotNull(), F.try_element_at(F.col(KIDS), node_id + 1)),
+                     F.array().cast("array<int>"))
+    found = F.transform(ids, lambda i: F.element_at(F.col(NODES), i + 1))
+    return found if where is None else F.filter(found, where)
 
 
 def first_child(node_id: Column, where: Callable[[Column], Column]) -> Column:

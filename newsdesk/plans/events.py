@@ -36,6 +36,7 @@ from newsdesk.operators.phrases import leftmost_longest, match_all
 from newsdesk.operators.relational import broadcast_if_small
 from newsdesk.operators.syntax import (
     child_ids,
+    child_index,
     children,
     climb_while,
     first_child,
@@ -81,6 +82,7 @@ def parsed_sentences(sentences: DataFrame) -> DataFrame:
                   .where(F.size("nodes") > 0))
     leafs = F.filter("nodes", lambda n: n["word"].isNotNull())
     return (with_nodes
+            .withColumn("kids", child_index(F.col("nodes")))
             .withColumn("tokens", F.transform(leafs, lambda n: F.upper(n["word"])))
             .withColumn("token_nodes", F.transform(leafs, lambda n: n["node_id"]))
             .withColumn("token_np", F.transform(leafs, lambda n: nearest_ancestor(n["node_id"], n["depth"], ["NP"]))))
@@ -351,7 +353,7 @@ def _pp_codes(pps: Column, preps: Sequence[str] | None) -> Column:
 
 def _pronoun(np_id: Column) -> Column:
     """The pronoun heading a noun phrase made of one pronoun, else null."""
-    words = F.filter(F.col("nodes"), lambda n: (n["parent_id"] == np_id) & n["word"].isNotNull())
+    words = children(np_id, lambda n: n["word"].isNotNull())
     only = F.when(F.size(words) == 1, F.upper(F.try_element_at(words, F.lit(1))["word"]))
     return F.when(only.isin(REFLEXIVE_PRONOUNS + PERSONAL_PRONOUNS), only)
 
@@ -369,7 +371,7 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     subjects = (coded.select(*KEYS, "clause_id", "subject_np", "parent_clause")
                 .groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct(
                     "clause_id", F.struct("subject_np", "parent_clause")))).alias("clause_map")))
-    rows = (coded.join(parsed_codes.select(*KEYS, "nodes", "np_codes"), KEYS)
+    rows = (coded.join(parsed_codes.select(*KEYS, "nodes", "kids", "np_codes"), KEYS)
             .join(subjects, KEYS, "left"))
 
     def subject_of(clause: Column, depth: Column) -> Column:
@@ -407,7 +409,7 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     return (rows
             .withColumn("sources", F.when(F.col("passive"), passive_source).otherwise(subject_codes))
             .withColumn("targets", F.when(F.col("passive"), passive_target).otherwise(active_target))
-            .drop("nodes", "np_codes", "clause_map"))
+            .drop("nodes", "kids", "np_codes", "clause_map"))
 
 
 # ---------------------------------------------------------------- composition
@@ -726,14 +728,14 @@ def attach_event_evidence(events: DataFrame, parsed: DataFrame, mentions: DataFr
         PASSIVE_SOURCE_PREPS)), F.lit(1))["np_id"]).otherwise(F.col("subject_np"))
     target_np = F.when(F.col("passive"), F.col("subject_np")).otherwise(
         F.coalesce(F.col("object_np"), F.try_element_at(F.col("pps"), F.lit(1))["np_id"]))
-    with_tree = events.join(parsed.select(*KEYS, "nodes", "tokens"), KEYS)
+    with_tree = events.join(parsed.select(*KEYS, "nodes", "kids", "tokens"), KEYS)
     src, tgt = np_span(source_np), np_span(target_np)
     verb_text = F.concat_ws(" ", F.element_at("tokens", F.col("verb_pos")), F.col("particle"))
     texts = with_tree.select(
         "*", _span_text(src["first_token"], src["last_token"]).alias("source_text"),
         _span_text(tgt["first_token"], tgt["last_token"]).alias("target_text"),
         F.when(F.col("verb_pos").isNotNull(), verb_text).alias("verb_text"),
-        source_np.alias("_src_np"), target_np.alias("_tgt_np")).drop("nodes", "tokens")
+        source_np.alias("_src_np"), target_np.alias("_tgt_np")).drop("nodes", "kids", "tokens")
     roots = (mentions.where(F.col("kind") == "actor")
              .join(actor_lexicon(actors).select("phrase", "entry_no").distinct()
                    .join(actors.select("entry_no", F.upper(F.trim("root")).alias("root")), "entry_no"), "phrase")
@@ -800,7 +802,7 @@ def phrase_heads(parsed: DataFrame) -> DataFrame:
         return F.map_concat(acc, F.create_map(n_id, head))
 
     heads = F.aggregate(order, F.create_map().cast("map<int,string>"), head_for)
-    return (parsed.select(*KEYS, "nodes", heads.alias("heads"))
+    return (parsed.select(*KEYS, "nodes", "kids", heads.alias("heads"))
             .select(*KEYS, F.explode("heads").alias("node_id", "head"), "nodes")
             .select(*KEYS, "node_id", label_of(F.col("node_id")).alias("label"), "head"))
 
