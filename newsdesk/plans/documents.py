@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import read_table, spread
 
 # Abbreviations after which a full stop does not end a sentence.
 ABBREVIATIONS = ["Mr", "Mrs", "Ms", "Dr", "St", "Sr", "Jr", "Gen", "Col", "Lt", "Sgt", "Capt", "Gov", "Sen",
@@ -85,8 +85,9 @@ def ingest_story_records(records: DataFrame, min_len: int = MIN_LEN, max_len: in
 
 
 def segment_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_sentences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return segment_sentences(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
 
 
 def ingest_story_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_story_records(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    return ingest_story_records(docs)

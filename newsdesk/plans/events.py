@@ -673,23 +673,36 @@ def events_by_story(events: DataFrame) -> DataFrame:
 
 def coding_summary(lead: DataFrame, discards: DataFrame, events: DataFrame, coded: DataFrame) -> DataFrame:
     """One row of counts: stories and lead sentences read, story and sentence discards,
-    sentences coded, events, and coded sentences that gave no event."""
+    sentences coded, events, and coded sentences that gave no event.
+
+    The inputs are tagged and unioned, then counted in a single aggregate.
+    """
     kept = discard_sentences(lead, discards)
+    sentence_keys = lead.select(*KEYS)
     story_drops = lead.select("doc_id").distinct().join(kept.select("doc_id").distinct(), "doc_id", "left_anti")
-    lead_n = lead.agg(F.countDistinct("doc_id").alias("n_stories"), F.count(F.lit(1)).alias("n_sentences"))
-    dropped_sentences = (lead.join(story_drops, "doc_id", "left_anti")
-                         .join(kept.select(*KEYS), KEYS, "left_anti")
-                         .agg(F.count(F.lit(1)).alias("n_sentence_discards")))
-    story_n = story_drops.agg(F.count(F.lit(1)).alias("n_story_discards"))
-    event_n = events.agg(F.count(F.lit(1)).alias("n_events"))
-    with_events = events.select(*KEYS).distinct()
-    silent = (coded.select(*KEYS).distinct().join(with_events, KEYS, "left_anti")
-              .agg(F.count(F.lit(1)).alias("n_sentences_without_events")))
-    coded_n = coded.agg(F.countDistinct(*KEYS).alias("n_coded_sentences"))
-    return (lead_n.join(story_n).join(dropped_sentences).join(coded_n).join(event_n).join(silent)
-            .select(*[F.col(c).cast("bigint").alias(c) for c in
-                      ["n_stories", "n_sentences", "n_story_discards", "n_sentence_discards",
-                       "n_coded_sentences", "n_events", "n_sentences_without_events"]]))
+    sentence_drops = (sentence_keys.join(story_drops, "doc_id", "left_anti")
+                      .join(kept.select(*KEYS), KEYS, "left_anti"))
+    coded_keys = coded.select(*KEYS).distinct()
+    silent = coded_keys.join(events.select(*KEYS).distinct(), KEYS, "left_anti")
+
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), "doc_id")
+
+    rows = (tagged(sentence_keys, "sentence")
+            .unionByName(tagged(story_drops, "story_discard"))
+            .unionByName(tagged(sentence_drops, "sentence_discard"))
+            .unionByName(tagged(coded_keys, "coded"))
+            .unionByName(tagged(events, "event"))
+            .unionByName(tagged(silent, "silent")))
+
+    def n(kind: str) -> Column:
+        return F.count(F.when(F.col("kind") == kind, F.lit(1))).cast("bigint")
+
+    return rows.agg(
+        F.countDistinct(F.when(F.col("kind") == "sentence", F.col("doc_id"))).cast("bigint").alias("n_stories"),
+        n("sentence").alias("n_sentences"), n("story_discard").alias("n_story_discards"),
+        n("sentence_discard").alias("n_sentence_discards"), n("coded").alias("n_coded_sentences"),
+        n("event").alias("n_events"), n("silent").alias("n_sentences_without_events"))
 
 
 def event_lines(deduped: DataFrame) -> DataFrame:

@@ -24,3 +24,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     filters into the scan, so callers select what they need.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Used before CPU-heavy work per row (tokenising long texts, folding parse
+    trees). A table stored as a few large files would otherwise be processed
+    by a few tasks; an input already split into many partitions is left as
+    it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
