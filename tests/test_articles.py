@@ -17,7 +17,7 @@ from tests.conftest import assert_same_rows, duck
 JOBS_WITH_SQL = [
     "normalize_article_dates", "ingest_articles", "lead_sentences", "discard_stories", "discard_sentences",
     "entity_tokens", "parse_tokens", "normalized_parses", "restore_case", "case_error_rate",
-    "article_sentiment", "assemble_articles", "actor_lexicon", "agent_lexicon",
+    "article_sentiment", "assemble_articles", "actor_lexicon", "agent_lexicon", "actor_codes_at_date",
 ]
 
 
