@@ -70,6 +70,30 @@ def contains_text(column: str, text: str) -> Column:
     return F.coalesce(F.col(column).contains(text), F.lit(False))
 
 
+def matches_text(column: str, include: str, exclude: str | None = None) -> Column:
+    """Whole-string pattern test with an optional ``AND NOT``; null input never matches.
+
+    ``rlike`` searches, so the patterns are anchored here to match the whole value.
+    """
+    def whole(pattern: str) -> Column:
+        return F.coalesce(F.col(column).rlike(f"^(?:{pattern})$"), F.lit(False))
+
+    test = whole(include)
+    return test & ~whole(exclude) if exclude else test
+
+
+def project_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Pick, trim and cast columns: ``{new_name: "source_column:type"}`` (type optional)."""
+    cols = []
+    for name, spec in columns.items():
+        source, _, kind = spec.partition(":")
+        value = F.col(source)
+        if kind:
+            value = F.trim(value).try_cast(kind) if kind != "string" else F.trim(value)
+        cols.append(value.alias(name))
+    return df.select(*cols)
+
+
 def join_first_match(left: DataFrame, right: DataFrame, key: str, right_order: Sequence[str]) -> DataFrame:
     """Inner join that keeps one ``right`` row per key (the first by ``right_order``)."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in right_order])

@@ -79,6 +79,25 @@ def ingest_articles(articles: DataFrame, lead: int | None = None) -> tuple[DataF
     return flatten_sentences(docs, lead), rejects
 
 
+def read_articles_json(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Articles from JSON-lines files with the declared nested schema, and the unreadable lines.
+
+    Lines that do not start with ``{`` are skipped (headers, blank lines);
+    lines that do but do not parse into a document with a ``doc_id`` are set
+    aside with the file they came from, which also serves as ``batch`` when
+    the document does not carry one.
+    """
+    lines = (spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
+             .where(F.ltrim("line").startswith("{")))
+    parsed = lines.withColumn("a", F.from_json("line", ARTICLE))
+    ok = F.col("a").isNotNull() & F.col("a.doc_id").isNotNull()
+    good = parsed.where(ok).select(
+        *[F.col(f"a.{f.name}") for f in ARTICLE.fields if f.name != "batch"],
+        F.coalesce("a.batch", "file").alias("batch")).select(*[f.name for f in ARTICLE.fields])
+    bad = parsed.where(~ok).select("file", "line", F.lit("not an article document").alias("reject_reason"))
+    return good, bad
+
+
 def write_sentence_table(sentences: DataFrame, rejects: DataFrame, output_dir: str) -> None:
     """Write the sentence table and the rejects; a rerun replaces both."""
     sentences.write.mode("overwrite").parquet(f"{output_dir}/sentences")

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RATING_FIELDS = ("user_id", "item_id", "rating", "ts")
 
@@ -104,3 +105,62 @@ def write_key_value_text(df: DataFrame, path: str, key: str, values: Sequence[st
 def write_lines(df: DataFrame, path: str, column: str) -> None:
     """Write one text line per row from a single column."""
     df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value")).write.mode("overwrite").text(path)
+
+
+def typed_fields(lines: DataFrame, schema: StructType, sep: str = "::", line_col: str = "line") -> DataFrame:
+    """Split each line at ``sep`` into the fields of ``schema``, cast with ``try_cast``.
+
+    Adds ``reject_reason``: a wrong field count or a non-empty field that
+    does not cast. Fields are trimmed of spaces; empty text is null.
+    """
+    parts = F.split(F.regexp_replace(F.col(line_col), "\r\\z", ""), sep, -1)
+    fields = [F.trim(F.get(F.col("_parts"), i)) for i in range(len(schema.fields))]
+    typed = lines.withColumn("_parts", parts)
+    bad = []
+    for i, field in enumerate(schema.fields):
+        raw = F.when(fields[i] != "", fields[i])
+        value = raw if field.dataType.simpleString() == "string" else raw.try_cast(field.dataType)
+        typed = typed.withColumn(field.name, value)
+        bad.append(F.when(raw.isNotNull() & F.col(field.name).isNull(), F.lit(f"bad {field.name}")))
+    n = F.size("_parts")
+    reason = F.when(n != len(schema.fields), F.concat(F.lit(f"expected {len(schema.fields)} fields, found "),
+                                                      n.cast("string")))
+    for b in bad:
+        reason = F.coalesce(reason, b)
+    return typed.withColumn("reject_reason", reason).drop("_parts")
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "::"
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of ``sep``-separated text files and the rejected lines with a reason.
+
+    Lines are read as text, so a separator inside quotes has no special
+    meaning and a malformed line never stops the job.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    checked = typed_fields(lines, schema, sep)
+    good = checked.where(F.col("reject_reason").isNull()).select(*[f.name for f in schema.fields])
+    bad = checked.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason")
+    return good, bad
+
+
+def pattern_records(lines: DataFrame, pattern: str, schema: StructType, line_col: str = "line") -> DataFrame:
+    """Lines matching the whole-line ``pattern``; group ``i`` fills field ``i`` of ``schema``.
+
+    Lines that do not match give no row; a group that does not cast is null.
+    """
+    matched = lines.where(F.col(line_col).rlike(pattern))
+    cols = []
+    for i, field in enumerate(schema.fields, start=1):
+        text = F.regexp_extract(F.col(line_col), pattern, i)
+        cols.append((text if field.dataType.simpleString() == "string" else F.trim(text).try_cast(field.dataType))
+                    .alias(field.name))
+    return matched.select(*cols)
+
+
+def feature_matrix(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(item_id, features)`` from lines of a space-separated id followed by numbers."""
+    parts = F.split(F.trim(F.col(line_col)), r"\s+", -1)
+    return lines.select(F.get(parts, 0).alias("item_id"),
+                        F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda x: x.try_cast("double"))
+                        .alias("features"))
