@@ -26,6 +26,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    An expression used inside a lambda is otherwise recomputed for every
+    element; binding it as the lambda variable of a one-element array keeps
+    it to a single evaluation per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def leaves(parse: Column | str) -> Column:
     """``array<struct<tag, word>>`` of the innermost ``(TAG word)`` pairs, in order."""
     p = _col(parse)
@@ -102,14 +112,16 @@ def constituents(parse: Column | str) -> Column:
                 .otherwise(on_word))
 
     def finish(acc: Column) -> Column:
-        closes = F.array_sort(acc["closes"])
-        words = F.map_from_entries(acc["leaves"])
-        merged = F.transform(acc["nodes"], lambda n, i: F.struct(
-            n["node_id"].alias("node_id"), n["parent_id"].alias("parent_id"), n["depth"].alias("depth"),
-            n["label"].alias("label"), n["first_token"].alias("first_token"),
-            F.element_at(closes, i + 1)["last_token"].alias("last_token"),
-            F.try_element_at(words, n["node_id"]).alias("word")))
+        def merge(b: Column) -> Column:
+            return F.transform(acc["nodes"], lambda n, i: F.struct(
+                n["node_id"].alias("node_id"), n["parent_id"].alias("parent_id"), n["depth"].alias("depth"),
+                n["label"].alias("label"), n["first_token"].alias("first_token"),
+                F.element_at(b["closes"], i + 1)["last_token"].alias("last_token"),
+                F.try_element_at(b["words"], n["node_id"]).alias("word")))
+
+        bound = F.struct(F.array_sort(acc["closes"]).alias("closes"),
+                         F.map_from_entries(acc["leaves"]).alias("words"))
         ok = ~acc["bad"] & (F.size(acc["stack"]) == 0) & (F.size(acc["nodes"]) > 0)
-        return F.when(ok, merged).otherwise(F.array().cast(NODES_TYPE))
+        return F.when(ok, let(bound, merge)).otherwise(F.array().cast(NODES_TYPE))
 
     return F.aggregate(tokens, start, step, finish)

@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.parse_trees import constituents
+from newsdesk.functions.parse_trees import constituents, let
 from newsdesk.operators.lexicons import actor_lexicon, agent_lexicon
 from newsdesk.operators.phrases import leftmost_longest, match_all
 from newsdesk.operators.relational import broadcast_if_small
@@ -38,6 +38,7 @@ from newsdesk.operators.syntax import (
     child_ids,
     child_index,
     children,
+    nearest_above,
     climb_while,
     first_child,
     label_of,
@@ -85,7 +86,8 @@ def parsed_sentences(sentences: DataFrame) -> DataFrame:
             .withColumn("kids", child_index(F.col("nodes")))
             .withColumn("tokens", F.transform(leafs, lambda n: F.upper(n["word"])))
             .withColumn("token_nodes", F.transform(leafs, lambda n: n["node_id"]))
-            .withColumn("token_np", F.transform(leafs, lambda n: nearest_ancestor(n["node_id"], n["depth"], ["NP"]))))
+            .withColumn("token_np", let(nearest_above(F.col("nodes"), ["NP"]), lambda above: F.transform(
+                leafs, lambda n: F.element_at(above, n["node_id"] + 1)))))
 
 
 def coding_sentences(sentences: DataFrame, discards: DataFrame, lead: int = LEAD) -> DataFrame:
@@ -220,9 +222,12 @@ def _is_clause(n: Column) -> Column:
 
 
 def _clause_struct(n: Column) -> Column:
+    return let(climb_while(n["node_id"], n["depth"], "VP", _has_negator), lambda up: _clause_fields(n, up))
+
+
+def _clause_fields(n: Column, up: Column) -> Column:
     c_id = n["node_id"]
     verb = _verb_child(c_id)
-    up = climb_while(c_id, n["depth"], "VP", _has_negator)
     top = up["top"]
     parent = parent_of(c_id)
     parent_verb = _verb_child(parent)
@@ -388,8 +393,10 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
         return F.aggregate(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), init, step, lambda a: a["found"])
 
     depth = F.size("nodes")
-    own_subject = subject_of(F.col("clause_id"), depth)
-    outer_subject = subject_of(F.col("parent_clause"), depth)
+    rows = (rows.withColumn("_own_subject", subject_of(F.col("clause_id"), depth))
+            .withColumn("_outer_subject", subject_of(F.col("parent_clause"), depth)))
+    own_subject = F.col("_own_subject")
+    outer_subject = F.col("_outer_subject")
 
     def resolved(np_id: Column) -> Column:
         pronoun = _pronoun(np_id)
@@ -409,7 +416,7 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     return (rows
             .withColumn("sources", F.when(F.col("passive"), passive_source).otherwise(subject_codes))
             .withColumn("targets", F.when(F.col("passive"), passive_target).otherwise(active_target))
-            .drop("nodes", "kids", "np_codes", "clause_map"))
+            .drop("nodes", "kids", "np_codes", "clause_map", "_own_subject", "_outer_subject"))
 
 
 # ---------------------------------------------------------------- composition
