@@ -101,14 +101,21 @@ def als_rating_evaluation(ratings: DataFrame, rank: int = 5, max_iter: int = 10,
 def labelled_points(embeddings: DataFrame, shift_to_nonnegative: bool = False) -> DataFrame:
     """``(vec_id, label, features)`` from the embedding table; the id is never a feature.
 
-    With ``shift_to_nonnegative`` each feature is shifted by its minimum over
+    Rows without a label, or whose feature row is missing, has another
+    length than most rows, or holds a null or NaN, cannot be used and are
+    left out. With ``shift_to_nonnegative`` each feature is shifted by its minimum over
     all rows, as multinomial naive Bayes needs non-negative values. The
     minima are one aggregate row, small whatever the number of rows.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
-    base = embeddings.select("vec_id", F.col("label").cast("double").alias("label"), values.alias("values"))
+    typed = embeddings.select("vec_id", F.col("label").cast("double").alias("label"), values.alias("values"))
+    common = (typed.where(F.col("values").isNotNull()).groupBy(F.size("values").alias("n"))
+              .agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.asc("n")).first())
+    width = common["n"] if common else 0
+    complete = F.forall("values", lambda v: v.isNotNull() & ~F.isnan(v))
+    base = typed.where(F.col("label").isNotNull() & F.col("values").isNotNull()
+                       & (F.size("values") == width) & complete)
     if shift_to_nonnegative:
-        width = len(base.select("values").first()["values"])
         mins = base.agg(*[F.min(F.get("values", i)).alias(f"m{i}") for i in range(width)]).first()
         floor = F.array(*[F.lit(float(mins[f"m{i}"])) for i in range(width)])
         base = base.withColumn("values", F.zip_with("values", floor, lambda v, m: v - m))
