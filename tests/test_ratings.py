@@ -97,3 +97,19 @@ def test_cluster_samples_are_smallest_ids(spark, small_dir):
     for r in samples:
         per_cluster.setdefault(r.cluster, []).append(r.item_id)
     assert all(len(ids) <= 5 for ids in per_cluster.values())
+
+
+def test_unusable_labelled_points_are_left_out(spark):
+    rows = [(1, [0.5, 1.0], 0), (2, [0.1, None], 1), (3, [0.2, 0.3], None), (4, [0.4], 1), (5, None, 0),
+            (6, [1.5, 2.0], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = sorted(r.vec_id for r in ratings.labelled_points(frame, shift_to_nonnegative=True).collect())
+    assert got == [1, 6]
+
+
+def test_kmeans_uses_all_clusters(spark, small_dir):
+    assigned = ratings.cluster_items_kmeans_job(spark, small_dir)
+    items = spark.read.parquet(f"{small_dir}/item_features.parquet")
+    distinct_vectors = items.select("features").distinct().count()
+    assert assigned.select("cluster").distinct().count() == min(10, distinct_vectors)
+    assert assigned.where((F.col("cluster") < 0) | (F.col("cluster") > 9)).count() == 0
