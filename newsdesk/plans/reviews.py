@@ -125,13 +125,15 @@ def top_rated_outside_place(reviews: DataFrame, businesses: DataFrame, include:
 def business_review_groups(reviews: DataFrame, businesses: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` smallest business ids of either table with both bags of rows.
 
-    The keys are chosen before anything is collected, so only the rows of
-    ``n`` keys are gathered into arrays.
+    The ``n`` smallest of the union are among each side's own ``n`` smallest,
+    so each side contributes a distributed top-n of its distinct ids and
+    only those few ids are merged. The keys are chosen before anything is
+    collected, so only the rows of ``n`` keys are gathered into arrays.
     """
-    ids = (reviews.select("business_id").distinct()
-           .unionByName(businesses.select("business_id").distinct())
-           .distinct())
-    keys = top_k(ids, [F.asc("business_id")], n)
+    order = [F.asc("business_id")]
+    candidates = (top_k(reviews.select("business_id").distinct(), order, n)
+                  .unionByName(top_k(businesses.select("business_id").distinct(), order, n)))
+    keys = top_k(candidates.distinct(), order, n)
     return cogroup(reviews.select("review_id", "user_id", "business_id", "stars"),
                    businesses.select("business_id", "full_address", "categories"),
                    "business_id", keys, "reviews", "businesses")
