@@ -1,9 +1,9 @@
 """Spark session settings shared by the jobs.
 
 The defaults favour large inputs: adaptive execution re-plans joins and
-partition counts at run time, splits skewed join partitions, and timestamps
-are read and written in UTC. Settings already present on the session or the
-cluster are never overridden.
+partition counts at run time, splits skewed join partitions, streaming state
+lives in the disk-backed RocksDB store, and timestamps are read and written
+in UTC. Values passed in ``conf`` take precedence over these defaults.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
