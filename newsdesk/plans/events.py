@@ -38,11 +38,10 @@ from newsdesk.operators.syntax import (
     child_ids,
     child_index,
     children,
-    nearest_above,
     climb_while,
     first_child,
     label_of,
-    nearest_ancestor,
+    nearest_above,
     node,
     parent_of,
     word_upper,

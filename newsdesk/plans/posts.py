@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import ascii_only, fold_whitespace
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import read_table, spread
 
 TRACKED_TERMS = ["ceasefire", "election"]
 FOLLOWED_USERS = [10000000000]
@@ -67,12 +67,12 @@ def clean_post_text(originals: DataFrame, strip_digits: bool = False) -> DataFra
 
 
 def originals_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = original_posts(read_table(spark, tables_dir, "posts"))
+    good, _ = original_posts(spread(read_table(spark, tables_dir, "posts")))
     return good
 
 
 def original_posts_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    good, bad = original_posts(read_table(spark, tables_dir, "posts"))
+    good, bad = original_posts(spread(read_table(spark, tables_dir, "posts")))
     if output_dir:
         good.write.mode("overwrite").parquet(f"{output_dir}/original_posts")
         bad.write.mode("overwrite").parquet(f"{output_dir}/rejected_payloads")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.operators.relational import first_n_per_group
 from newsdesk.sources.delimited import parse_rating_lines, regex_rating_records
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import read_table, spread
 
 BUCKETS = 1_000_000
 
@@ -179,13 +179,17 @@ def cluster_samples(assigned: DataFrame, movies: DataFrame, n: int = 5) -> DataF
 # ---------------------------------------------------------------- jobs
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "rating_lines"))
+
+
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    good, _ = parse_rating_lines(_lines(spark, tables_dir))
     return good
 
 
 def parse_rating_lines_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    good, bad = parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    good, bad = parse_rating_lines(_lines(spark, tables_dir))
     if output_dir:
         good.write.mode("overwrite").parquet(f"{output_dir}/ratings")
         bad.write.mode("overwrite").parquet(f"{output_dir}/rejected_lines")
@@ -193,7 +197,7 @@ def parse_rating_lines_job(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def regex_rating_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regex_rating_records(read_table(spark, tables_dir, "rating_lines"))
+    return regex_rating_records(_lines(spark, tables_dir))
 
 
 def movie_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

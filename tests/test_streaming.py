@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from newsdesk.plans import articles, exports, read_sql
+from newsdesk.plans import exports, read_sql
 from newsdesk.sources.articles import ARTICLE
 from newsdesk.streaming import articles as article_streams
 from newsdesk.streaming import posts as post_streams
