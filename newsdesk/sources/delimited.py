@@ -57,9 +57,16 @@ def split_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Valid ratings ``(user_id, item_id, rating, ts)`` and the rejected lines with a reason."""
+    """Valid ratings ``(user_id, item_id, rating, ts)`` and the rejected lines with a reason.
+
+    The typed row is built once per line and kept only when every field
+    parsed (a one-element array filtered and unpacked), so the field
+    parsers are not evaluated again by a separate filter.
+    """
     checked = split_rating_lines(lines, line_col)
-    good = checked.where(F.col("reject_reason").isNull()).select(*RATING_FIELDS)
+    row = F.struct(*RATING_FIELDS, F.col("reject_reason"))
+    good = (checked.select(F.inline(F.filter(F.array(row), lambda r: r["reject_reason"].isNull())))
+            .select(*RATING_FIELDS))
     bad = checked.where(F.col("reject_reason").isNotNull()).select(line_col, "reject_reason")
     return good, bad
 
