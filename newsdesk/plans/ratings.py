@@ -14,6 +14,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +86,20 @@ def als_rating_evaluation(ratings: DataFrame, rank: int = 5, max_iter: int = 10,
     """
     sides = split_train_test(ratings.select("user_id", "item_id", "rating", "ts"), seed=seed)
     typed = sides.select(F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
-                         "rating", "side")
+                         "rating", "side").persist(StorageLevel.MEMORY_AND_DISK)
     train = typed.where("side = 'train'")
     test = typed.where("side = 'test'")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
               coldStartStrategy="nan", seed=seed, nonnegative=False)
     scored = als.fit(train).transform(test)
     known = ~F.isnan("prediction")
-    return scored.agg(
+    metrics = scored.agg(
         F.avg(F.when(known, F.pow(F.col("rating") - F.col("prediction"), 2))).alias("mse"),
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(known, F.lit(1))).alias("n_scored"))
+    result = metrics.collect()
+    typed.unpersist()
+    return metrics.sparkSession.createDataFrame(result, metrics.schema)
 
 
 def labelled_points(embeddings: DataFrame, shift_to_nonnegative: bool = False) -> DataFrame:
