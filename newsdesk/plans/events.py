@@ -798,9 +798,9 @@ def phrase_heads(parsed: DataFrame) -> DataFrame:
     """Head word of each noun, verb and clause phrase.
 
     A noun phrase's head is its rightmost noun (or pronoun), else the head
-    of its rightmost noun phrase; a verb phrase's head is its verb, else
-    the head of its first verb phrase; a clause's head is its first verb
-    phrase's. Phrases are solved deepest first inside the sentence row.
+    of its rightmost noun phrase; a verb phrase's head is its verb, unless
+    the verb is an auxiliary (or missing) before an inner verb phrase, whose
+    head it then takes; a clause's head is its first verb phrase's. Phrases are solved deepest first inside the sentence row.
     """
     wanted = F.filter("nodes", lambda n: n["label"].isin("NP", "VP", "S", "SBAR", "SQ", "SINV"))
     order = F.transform(F.array_sort(F.transform(wanted, lambda n: F.struct((-n["depth"]).alias("d"),
@@ -815,8 +815,10 @@ def phrase_heads(parsed: DataFrame) -> DataFrame:
         verb = first_child(n_id, lambda c: c["label"].startswith("VB") & c["word"].isNotNull())
         sub_vp = first_child(n_id, lambda c: c["label"] == "VP")["node_id"]
         sub_s = first_child(n_id, lambda c: c["label"].isin("S", "SQ", "SINV"))["node_id"]
+        auxiliary = word_upper(verb).isin(AUXILIARY_BE + AUXILIARY_OTHER) | verb.isNull()
+        verb_head = F.when(sub_vp.isNotNull() & auxiliary, F.try_element_at(acc, sub_vp)).otherwise(verb["word"])
         head = (F.when(label == "NP", F.coalesce(noun["word"], F.try_element_at(acc, sub_np)))
-                .when(label == "VP", F.coalesce(verb["word"], F.try_element_at(acc, sub_vp)))
+                .when(label == "VP", verb_head)
                 .otherwise(F.coalesce(F.try_element_at(acc, sub_vp), F.try_element_at(acc, sub_s))))
         return F.map_concat(acc, F.create_map(n_id, head))
 
