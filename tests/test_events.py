@@ -153,3 +153,39 @@ def test_story_dedupe_and_summary(spark, lexicons):
     coded = events.sentence_events(frame, actors, agents, verbs, discards)
     deduped = events.dedupe_story_events(coded).collect()
     assert len(deduped) == 1 and deduped[0].sent_ids == [1, 2]
+
+
+def test_story_outputs(spark, lexicons, tmp_path):
+    actors, agents, verbs, discards = lexicons
+    names = ["active", "cooperation", "discarded"]
+    rows = [("wire_eng_1", "b1", dt.date(2015, 6, 1), i + 1, str(i + 1), CASES[n][0], CASES[n][1], None, None)
+            for i, n in enumerate(names)]
+    frame = spark.createDataFrame(rows, _sentences(spark, []).schema)
+    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    by_story = events.events_by_story(coded).collect()
+    assert len(by_story) == 1
+    assert [(e.sent_pos, e.source, e.target, e.code) for e in by_story[0].events] == [
+        (1, "NRL", "SUD", "190"), (2, "NRL", "SUD", "040"), (2, "SUD", "NRL", "040")]
+    parsed = events.coding_sentences(frame, discards)
+    summary = events.coding_summary(frame, discards, coded, parsed).first()
+    assert (summary.n_stories, summary.n_sentences, summary.n_story_discards, summary.n_sentence_discards,
+            summary.n_coded_sentences, summary.n_events, summary.n_sentences_without_events) == (1, 3, 0, 1, 2, 3, 0)
+    deduped = events.dedupe_story_events(coded)
+    lines = {tuple(r) for r in events.event_lines(deduped).collect()}
+    assert ("20150601", "NRL", "SUD", "190", "", "wire_eng_1-1", "", "wire") in lines
+    out = str(tmp_path / "tsv")
+    events.write_events_tsv(deduped, out)
+    written = [r.value.split("\t") for r in spark.read.text(out).collect()]
+    assert len(written) == 3 and all(len(w) == 8 for w in written)
+
+
+def test_evidence_text(spark, lexicons):
+    actors, agents, verbs, discards = lexicons
+    text, parse, _ = CASES["actor with role and date"]
+    frame = _sentences(spark, [(text, parse)])
+    parsed = events.coding_sentences(frame, discards)
+    mentions = events.tag_actor_mentions(parsed, actors, agents)
+    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    got = events.attach_event_evidence(coded, parsed, mentions, actors).first()
+    assert got.source_text == "NORLAND MINISTER OREN TALL" and got.target_text == "SUDIA REBELS"
+    assert got.verb_text == "ARRESTED" and got.source_root == "NORLAND" and got.target_root == "SUDIA"
