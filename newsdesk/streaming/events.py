@@ -10,6 +10,7 @@ never changes the result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from newsdesk.plans.events import (
     tag_actor_mentions,
     unmatched_noun_words,
 )
-from newsdesk.session import materialize, run_folder
+from newsdesk.session import run_folder
 from newsdesk.sources.articles import ingest_articles
 from newsdesk.sources.tables import read_table
 from newsdesk.streaming.articles import article_stream, top_names_per_article
@@ -42,15 +43,23 @@ from newsdesk.streaming.runner import read_epochs, run_batches, write_epoch
 
 
 def _code_batch(sentences: DataFrame, lex: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Code one micro-batch. Stages read by several later steps are kept in
+    executor memory (spilling to disk) for the handler's duration; the
+    caller releases them with :func:`_release`."""
     spark = sentences.sparkSession
-    parsed = materialize(coding_sentences(sentences, lex["discards"]), "stream-parsed")
-    mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
+    parsed = coding_sentences(sentences, lex["discards"]).persist(StorageLevel.MEMORY_AND_DISK)
+    mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"]).persist(StorageLevel.MEMORY_AND_DISK)
     coded = match_verb_patterns(code_verbs(clause_rows(parsed), lex["verbs"]), default_patterns(spark))
-    roles = materialize(assign_event_roles(coded, noun_phrase_codes(parsed, mentions)), "stream-roles")
+    roles = assign_event_roles(coded, noun_phrase_codes(parsed, mentions)).persist(StorageLevel.MEMORY_AND_DISK)
     composed = compose_nested_events(roles, default_intent_codes(spark), default_negation_codes(spark),
                                      default_report_rules(spark))
     events = emit_event_dyads(composed).join(parsed.select(*KEYS, "story_date", "batch"), KEYS)
-    return {"parsed": parsed, "mentions": mentions, "events": events}
+    return {"parsed": parsed, "mentions": mentions, "roles": roles, "events": events}
+
+
+def _release(run: dict[str, DataFrame]) -> None:
+    for name in ("parsed", "mentions", "roles"):
+        run[name].unpersist()
 
 
 def code_events_stream(stream: DataFrame, lex: dict[str, DataFrame], output: str, checkpoint: str,
@@ -64,6 +73,7 @@ def code_events_stream(stream: DataFrame, lex: dict[str, DataFrame], output: str
         batches = sentences.select("doc_id", "batch").distinct()
         write_epoch(story.join(batches, "doc_id"), f"{output}/events", epoch_id)
         write_epoch(batch.select("doc_id", "batch").distinct(), f"{output}/copies", epoch_id)
+        _release(run)
 
     return run_batches(stream, handle, checkpoint, available_now)
 
@@ -98,6 +108,7 @@ def discover_actors_stream(stream: DataFrame, lex: dict[str, DataFrame], output:
         batches = sentences.select("doc_id", "batch").distinct()
         write_epoch(top.join(batches, "doc_id"), f"{output}/names", epoch_id)
         write_epoch(batch.select("doc_id", "batch").distinct(), f"{output}/copies", epoch_id)
+        _release(run)
 
     return run_batches(stream, handle, checkpoint, available_now)
 
