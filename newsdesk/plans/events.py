@@ -855,6 +855,22 @@ def _story_events(run: dict[str, DataFrame]) -> DataFrame:
     return dedupe_story_events(events, count_issues(event_sentences, run["issues"]))
 
 
+def event_counts_by_month(story_events: DataFrame) -> DataFrame:
+    """Deduplicated events per month, source, target and CAMEO root code (the first two digits).
+
+    The usual input of conflict and cooperation time series; a partial
+    aggregation, so hot dyads never gather in one task before the shuffle.
+    """
+    return (story_events
+            .groupBy(F.trunc("story_date", "month").alias("month"), "source", "target",
+                     F.substring("code", 1, 2).alias("root_code"))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("doc_id").alias("n_stories")))
+
+
+def event_counts_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_counts_by_month(_story_events(coding_run(spark, tables_dir)))
+
+
 def code_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _story_events(coding_run(spark, tables_dir))
 

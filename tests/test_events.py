@@ -189,3 +189,11 @@ def test_evidence_text(spark, lexicons):
     got = events.attach_event_evidence(coded, parsed, mentions, actors).first()
     assert got.source_text == "NORLAND MINISTER OREN TALL" and got.target_text == "SUDIA REBELS"
     assert got.verb_text == "ARRESTED" and got.source_root == "NORLAND" and got.target_root == "SUDIA"
+
+
+def test_monthly_counts(spark):
+    rows = [("d1", dt.date(2015, 6, 1), "NRL", "SUD", "190"), ("d1", dt.date(2015, 6, 1), "NRL", "SUD", "193"),
+            ("d2", dt.date(2015, 6, 20), "NRL", "SUD", "195"), ("d3", dt.date(2015, 7, 2), "NRL", "SUD", "190")]
+    story = spark.createDataFrame(rows, "doc_id string, story_date date, source string, target string, code string")
+    got = {(r.month, r.root_code): (r.n_events, r.n_stories) for r in events.event_counts_by_month(story).collect()}
+    assert got == {(dt.date(2015, 6, 1), "19"): (3, 2), (dt.date(2015, 7, 1), "19"): (1, 1)}
