@@ -412,9 +412,19 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     passive_source = _pp_codes(F.col("pps"), PASSIVE_SOURCE_PREPS)
     passive_target = F.when(F.size(subject_codes) > 0, subject_codes).otherwise(
         _pp_codes(F.col("pps"), PASSIVE_TARGET_PREPS))
+    def first_pp(preps: Sequence[str] | None) -> Column:
+        chosen = F.col("pps") if preps is None else F.filter("pps", lambda p: p["prep"].isin(list(preps)))
+        with_codes = F.filter(chosen, lambda p: F.size(_codes(p["np_id"])) > 0)
+        return F.try_element_at(with_codes, F.lit(1))["np_id"]
+
+    subject_np = F.coalesce(F.col("subject_np"), own_subject)
+    active_target_np = F.when(F.size(object_codes) > 0, F.col("object_np")).otherwise(first_pp(None))
+    passive_target_np = F.when(F.size(subject_codes) > 0, subject_np).otherwise(first_pp(PASSIVE_TARGET_PREPS))
     return (rows
             .withColumn("sources", F.when(F.col("passive"), passive_source).otherwise(subject_codes))
             .withColumn("targets", F.when(F.col("passive"), passive_target).otherwise(active_target))
+            .withColumn("source_np", F.when(F.col("passive"), first_pp(PASSIVE_SOURCE_PREPS)).otherwise(subject_np))
+            .withColumn("target_np", F.when(F.col("passive"), passive_target_np).otherwise(active_target_np))
             .drop("nodes", "kids", "np_codes", "clause_map", "_own_subject", "_outer_subject"))
 
 
@@ -453,7 +463,7 @@ def compose_nested_events(roles: DataFrame, intents: DataFrame, negations: DataF
     """
     coded = roles.where(F.col("code").isNotNull())
     outer = coded.select(*KEYS, F.col("clause_id").alias("parent_clause"), F.col("code").alias("outer_code"),
-                         F.col("sources").alias("outer_sources"))
+                         F.col("sources").alias("outer_sources"), F.col("source_np").alias("outer_source_np"))
     intent = broadcast_if_small(intents.select(F.col("outer_family").alias("i_outer"),
                                                F.col("inner_family").alias("i_inner"),
                                                F.col("code").alias("i_code")), 10_000)
@@ -475,6 +485,8 @@ def compose_nested_events(roles: DataFrame, intents: DataFrame, negations: DataF
     rewritten = (reported
                  .withColumn("targets", F.when(ruled, F.slice("sources", 1, 1)).otherwise(F.col("targets")))
                  .withColumn("sources", F.when(ruled, F.col("outer_sources")).otherwise(F.col("sources")))
+                 .withColumn("target_np", F.when(ruled, F.col("source_np")).otherwise(F.col("target_np")))
+                 .withColumn("source_np", F.when(ruled, F.col("outer_source_np")).otherwise(F.col("source_np")))
                  .withColumn("code", F.coalesce("r_code", "code")))
     governs = (coded.where(F.col("parent_clause").isNotNull())
                .select(*KEYS, F.col("parent_clause").alias("clause_id")).distinct()
@@ -482,7 +494,7 @@ def compose_nested_events(roles: DataFrame, intents: DataFrame, negations: DataF
     return (rewritten.join(governs, [*KEYS, "clause_id"], "left")
             .where(F.col("code").isNotNull())
             .where(F.col("_governs").isNull() | (F.size("targets") > 0))
-            .drop("_governs", "outer_code", "outer_sources", "i_outer", "i_inner", "i_code", "n_family",
+            .drop("_governs", "outer_code", "outer_sources", "outer_source_np", "i_outer", "i_inner", "i_code", "n_family",
                   "n_code", "r_outer", "r_inner", "r_code"))
 
 
@@ -739,14 +751,16 @@ def _span_text(first: Column, last: Column) -> Column:
 
 def attach_event_evidence(events: DataFrame, parsed: DataFrame, mentions: DataFrame, actors: DataFrame) -> DataFrame:
     """Add the words behind each event: source, target and verb text, and the
-    dictionary root names of the actors in the source and target phrases."""
+    dictionary root names of the actors in the source and target phrases.
+
+    ``events`` carries the noun phrases role assignment took the source and
+    target from (``source_np``, ``target_np``), so inherited subjects and
+    prepositional targets are shown too."""
     def np_span(np_id: Column) -> Column:
         return node(np_id)
 
-    source_np = F.when(F.col("passive"), F.try_element_at(F.filter("pps", lambda p: p["prep"].isin(
-        PASSIVE_SOURCE_PREPS)), F.lit(1))["np_id"]).otherwise(F.col("subject_np"))
-    target_np = F.when(F.col("passive"), F.col("subject_np")).otherwise(
-        F.coalesce(F.col("object_np"), F.try_element_at(F.col("pps"), F.lit(1))["np_id"]))
+    source_np = F.col("source_np")
+    target_np = F.col("target_np")
     with_tree = events.join(parsed.select(*KEYS, "nodes", "kids", "tokens"), KEYS)
     src, tgt = np_span(source_np), np_span(target_np)
     verb_text = F.concat_ws(" ", F.element_at("tokens", F.col("verb_pos")), F.col("particle"))
@@ -903,8 +917,8 @@ def write_events_tsv_job(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def attach_event_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = coding_run(spark, tables_dir)
-    details = run["events"].select(*KEYS, "clause_id", "story_date", "source", "target", "code", "passive",
-                                   "subject_np", "object_np", "pps", "verb_pos", "particle")
+    details = run["events"].select(*KEYS, "clause_id", "story_date", "source", "target", "code", "source_np",
+                                   "target_np", "verb_pos", "particle")
     evidence = attach_event_evidence(details, run["parsed"], run["mentions"], run["actors"])
     return evidence.select(*KEYS, "clause_id", "story_date", "source", "target", "code", "source_text",
                            "target_text", "verb_text", "source_root", "target_root")

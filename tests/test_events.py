@@ -197,3 +197,15 @@ def test_monthly_counts(spark):
     story = spark.createDataFrame(rows, "doc_id string, story_date date, source string, target string, code string")
     got = {(r.month, r.root_code): (r.n_events, r.n_stories) for r in events.event_counts_by_month(story).collect()}
     assert got == {(dt.date(2015, 6, 1), "19"): (3, 2), (dt.date(2015, 7, 1), "19"): (1, 1)}
+
+
+def test_evidence_for_inherited_and_reported_roles(spark, lexicons):
+    actors, agents, verbs, discards = lexicons
+    names = ["verb chain", "reported", "passive"]
+    frame = _sentences(spark, [CASES[n][:2] for n in names])
+    parsed = events.coding_sentences(frame, discards)
+    mentions = events.tag_actor_mentions(parsed, actors, agents)
+    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    got = {r.doc_id: (r.source_text, r.target_text)
+           for r in events.attach_event_evidence(coded, parsed, mentions, actors).collect()}
+    assert got == {"d0": ("NORLAND", "SUDIA"), "d1": ("NORLAND", "SUDIA"), "d2": ("NORLAND", "SUDIA")}
