@@ -21,8 +21,8 @@ from newsdesk.sources.tables import read_table
 LEVELS = ("domain", "lang", "source")
 SLICE_ROWS = 5_000
 #: Sources ``src0`` to ``src4`` are crawled pages, the next ten are periodicals, the rest reference works.
-DOMAIN = (F.when(F.col("source").rlike("^src[0-4]$"), "web").when(F.col("source").rlike("^src([5-9]|1[0-4])$"), "periodicals")
-          .otherwise("reference"))
+DOMAIN = """CASE WHEN source RLIKE '^src[0-4]$' THEN 'web' WHEN source RLIKE '^src([5-9]|1[0-4])$' THEN 'periodicals'
+            ELSE 'reference' END"""
 WEIGHTS = {"domain": {"web": 0.4, "periodicals": 0.35, "reference": 0.25},
            "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
@@ -66,10 +66,11 @@ def share_out(leaves: DataFrame, budget: Column, weights: Mapping[str, Mapping[s
     return leaves.join(given, parents).drop("root")
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], domain: Column,
+def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], domain: str,
                 share: float = 0.5, max_epochs: int = 2, seed: int = 11) -> DataFrame:
     """Pick documents so that their tokens follow ``weights`` over domains, languages and sources.
 
+    ``domain`` is the SQL expression that gives a row's domain.
     The budget is ``share`` of all tokens (words between white space). Each
     leaf is read in epochs of its own seeded order, at most ``max_epochs``
     times: whole epochs as long as its budget lasts, then the longest prefix
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], dom
     in which the prefix ends.
     """
     branch = {level: F.coalesce(value, F.lit("unknown")).alias(f"_{level}")
-              for level, value in zip(LEVELS, (domain, F.col("lang"), F.col("source")))}
+              for level, value in zip(LEVELS, (F.expr(domain), F.col("lang"), F.col("source")))}
     keys = [f"_{level}" for level in LEVELS]
     n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     place = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("_epoch"))
