@@ -37,20 +37,21 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
     text = F.coalesce("text", F.lit(""))
     key = F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text))
     masked = F.regexp_replace(F.translate("line", "123456789", "0" * 9), "0+", FIELD)
-    lines = (docs.select(key.alias("key"), F.split(text, "\n").alias("lines")).dropDuplicates(["key"])
+    lines = (docs.select(key.alias("key"), F.split(text, "\n").alias("lines"))
              .withColumn("least", F.slice(F.array_sort(F.array_distinct(
                  F.transform("lines", lambda x: F.xxhash64(x)))), 1, 2))
              .select("key", "least", F.posexplode("lines").alias("at", "line"))
-             .withColumn("host", F.when(F.xxhash64("line") == F.col("least")[0], F.get("least", F.lit(1)))
-                         .otherwise(F.col("least")[0]))
-             .withColumn("host", F.coalesce("host", F.lit(0)))
-             .withColumn("tokens", F.split(F.trim(masked), r"\s+")).where(F.size("tokens") >= min_tokens)
-             .select("key", "host", "at", "tokens", F.xxhash64("tokens").alias("line_id"),
+             .select("key", "at", F.when(F.xxhash64("line") == F.col("least")[0], F.get("least", F.lit(1)))
+                     .otherwise(F.col("least")[0]).alias("host"), F.trim(masked).alias("line"))
+             .withColumn("tokens", F.split("line", r"\s+")).where(F.size("tokens") >= min_tokens)
+             .select("key", "at", F.coalesce("host", F.lit(0)).alias("host"), "line", F.xxhash64("line").alias("line_id"),
                      F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf")))
+    lines = materialize(lines, "parsed-lines")
 
     hosts = lines.select("leaf", "host").distinct()
     leaves = hosts.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = materialize(lines.join(materialize(leaves, "line-leaves"), "leaf", "left_semi"), "line-candidates")
+    lines = lines.join(materialize(leaves, "line-leaves"), "leaf", "left_semi")
+    lines = materialize(lines.withColumn("tokens", F.split("line", r"\s+")).drop("line"), "line-candidates")
 
     each = lines.groupBy("leaf", "line_id").agg(F.first("tokens").alias("tokens"),
                                                 F.countDistinct("host").alias("hosts"))
