@@ -55,7 +55,7 @@ def parse_article_lines(lines: DataFrame) -> DataFrame:
 
 
 def rss_feed_round_trip_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    items = feed_items_from_pages(read_table(spark, tables_dir, "pages")).where(F.col("channel").isNotNull())
+    items = feed_items_from_pages(read_table(spark, tables_dir, "pages"))
     path = output_dir or run_folder(spark, "rss")
     write_feeds(items, path)
     return read_feeds(spark, path).select("channel", "guid", "title", "link", "description", "author", "pub_date")

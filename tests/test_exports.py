@@ -13,7 +13,7 @@ from newsdesk.streaming import events as event_streams
 
 
 def test_rss_round_trip_is_exact(spark, odd_dir):
-    built = exports.feed_items_from_pages(read_table(spark, odd_dir, "pages")).where(F.col("channel").isNotNull())
+    built = exports.feed_items_from_pages(read_table(spark, odd_dir, "pages"))
     back = exports.rss_feed_round_trip_job(spark, odd_dir)
     assert built.exceptAll(back).count() == 0 and back.exceptAll(built).count() == 0
 

@@ -94,3 +94,11 @@ def test_publish_stream_round_trip(spark, odd_dir, run_dir):
     original = spark.read.parquet(f"{odd_dir}/articles.parquet").select(*[f.name for f in ARTICLE.fields])
     assert back.select(*original.columns).exceptAll(original).count() == 0
     assert original.exceptAll(back.select(*original.columns)).count() == 0
+
+
+def test_stream_reads_a_table_of_several_part_files(spark, tiny_dir, tmp_path):
+    from newsdesk.streaming.posts import post_counts_by_hour_job
+
+    spark.read.parquet(f"{tiny_dir}/posts.parquet").repartition(3).write.parquet(str(tmp_path / "posts.parquet"))
+    one, several = (sorted(map(tuple, post_counts_by_hour_job(spark, d).collect()), key=str) for d in (tiny_dir, str(tmp_path)))
+    assert one and one == several
