@@ -46,7 +46,9 @@ from newsdesk.operators.syntax import (
     parent_of,
     word_upper,
 )
-from newsdesk.plans.articles import LEAD, codes_at_date, discard_sentences, lead_sentences, sentences_of
+from newsdesk.plans.articles import (
+    LEAD, codes_at_date, discard_sentences, discard_stories, lead_sentences, sentences_of,
+)
 from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
@@ -697,7 +699,7 @@ def coding_summary(lead: DataFrame, discards: DataFrame, events: DataFrame, code
     """
     kept = discard_sentences(lead, discards)
     sentence_keys = lead.select(*KEYS)
-    story_drops = lead.select("doc_id").distinct().join(kept.select("doc_id").distinct(), "doc_id", "left_anti")
+    story_drops = discard_stories(lead, discards).select("doc_id")
     sentence_drops = (sentence_keys.join(story_drops, "doc_id", "left_anti")
                       .join(kept.select(*KEYS), KEYS, "left_anti"))
     coded_keys = coded.select(*KEYS).distinct()
