@@ -25,7 +25,7 @@ steps are equi-joins against small lexicons.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from newsdesk.functions.parse_trees import constituents, let
 from newsdesk.operators.lexicons import actor_lexicon, agent_lexicon
 from newsdesk.operators.phrases import leftmost_longest, match_all
-from newsdesk.operators.relational import broadcast_if_small
 from newsdesk.operators.syntax import (
     child_ids,
     child_index,
@@ -151,29 +150,31 @@ def compose_code(actor: Column, roles: Column) -> Column:
 
 
 def own_codes(mentions: DataFrame) -> DataFrame:
-    """Per sentence: ``own``, a map from noun phrase to its first actor code and its roles."""
+    """Per sentence: ``own``, a map from noun phrase to its actor codes, in order, and its roles."""
     per_np = mentions.groupBy(*KEYS, "np_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "actor", F.struct("start", "code")))).alias("a"),
+        F.array_sort(F.collect_list(F.when((F.col("kind") == "actor") & F.col("code").isNotNull(),
+                                           F.struct("start", "code")))).alias("a"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "agent", F.struct("start", "code", "affix"))))
         .alias("roles"))
-    entry = F.struct(F.try_element_at("a", F.lit(1))["code"].alias("actor"),
+    entry = F.struct(F.array_distinct(F.transform("a", lambda x: x["code"])).alias("actors"),
                      F.transform("roles", lambda r: F.struct(r["code"].alias("code"), r["affix"].alias("affix")))
                      .alias("roles"))
-    return per_np.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct("np_id", entry))).alias("own"))
+    known = per_np.where((F.size("a") > 0) | (F.size("roles") > 0))
+    return known.groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct("np_id", entry))).alias("own"))
 
 
 def noun_phrase_codes(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
     """Add ``np_codes``: a map from every noun phrase of the sentence to its actor codes.
 
-    A phrase's own mentions win (an actor with its roles, or roles with the
-    actor of a prepositional phrase inside it, or roles alone). Without own
+    A phrase's own mentions win (each of its actors with the roles, or roles with
+    the actor of a prepositional phrase inside it, or roles alone). Without own
     mentions, a compound (``X and Y``) takes all its parts' codes, and
     another phrase takes its first part's code, completed by the actor of a
     prepositional phrase when that part has roles only. Phrases are solved
     deepest first inside the row.
     """
     with_own = parsed.join(own_codes(mentions), KEYS, "left").withColumn(
-        "own", F.coalesce("own", F.create_map().cast("map<int,struct<actor:string,roles:array<struct<code:string,affix:string>>>>")))
+        "own", F.coalesce("own", F.create_map().cast("map<int,struct<actors:array<string>,roles:array<struct<code:string,affix:string>>>>")))
     nps = F.filter("nodes", lambda n: n["label"] == "NP")
     deepest_first = F.transform(F.array_sort(F.transform(nps, lambda n: F.struct((-n["depth"]).alias("d"),
                                                                                    n["node_id"].alias("id")))),
@@ -194,7 +195,9 @@ def noun_phrase_codes(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
         completed = F.when(first.startswith(NO_ACTOR) & pp_actor.isNotNull(),
                            F.concat(pp_actor, F.substring(first, 4, 1 << 20))).otherwise(first)
         return (F.when(own.isNotNull(),
-                       F.array(compose_code(F.coalesce(own["actor"], pp_actor), own["roles"])))
+                       F.array_distinct(F.transform(
+                           F.when(F.size(own["actors"]) > 0, own["actors"]).otherwise(F.array(pp_actor)),
+                           lambda actor: compose_code(actor, own["roles"]))))
                 .when(has_cc, kid_codes)
                 .when(first.isNotNull(), F.array(completed))
                 .otherwise(F.array().cast("array<string>")))
@@ -222,6 +225,26 @@ def _is_clause(n: Column) -> Column:
     return (n["label"] == "VP") & verb.isNotNull() & ~auxiliary
 
 
+def _phrase(np: Column, side: str, prep: Column) -> Column:
+    """A noun phrase beside the verb: its preposition, head noun and words, those of its core if it is nested."""
+    core = F.coalesce(F.when(F.size(children(np["node_id"], lambda c: c["word"].isNotNull())) == 0,
+                             first_child(np["node_id"], lambda c: c["label"] == "NP")["node_id"]), np["node_id"])
+    nouns = children(core, lambda c: c["label"].startswith("NN") & c["word"].isNotNull())
+    return F.struct(F.lit(side).alias("side"), prep.alias("prep"), np["node_id"].alias("np_id"),
+                    word_upper(F.try_element_at(nouns, F.lit(-1))).alias("head"),
+                    F.transform(children(core, lambda c: c["word"].isNotNull()), word_upper).alias("words"))
+
+
+def _phrases(nps: Column, side: str, pps: Column | None = None) -> Column:
+    """Noun phrases on one side of the verb, then those of the prepositional phrases inside or beside them."""
+    inner = F.flatten(F.transform(nps, lambda np: children(np["node_id"], lambda c: c["label"] == "PP")))
+    pps = inner if pps is None else F.concat(pps, inner)
+    return F.concat(
+        F.transform(nps, lambda np: _phrase(np, side, F.lit(None).cast("string"))),
+        F.transform(pps, lambda pp: _phrase(first_child(pp["node_id"], lambda c: c["label"] == "NP"), side,
+                                            word_upper(first_child(pp["node_id"], lambda c: c["label"].isin("IN", "TO"))))))
+
+
 def _clause_struct(n: Column) -> Column:
     return let(climb_while(n["node_id"], n["depth"], "VP", _has_negator), lambda up: _clause_fields(n, up))
 
@@ -248,13 +271,17 @@ def _clause_fields(n: Column, up: Column) -> Column:
         word_upper(first_child(p["node_id"], lambda c: c["label"].isin("IN", "TO") & c["word"].isNotNull()))
         .alias("prep"),
         first_child(p["node_id"], lambda c: c["label"] == "NP")["node_id"].alias("np_id")))
+    before = F.filter(F.array(node(subject)), lambda np: np.isNotNull())
+    phrases = F.concat(_phrases(before, "before"),
+                       _phrases(children(c_id, lambda c: c["label"] == "NP"), "after",
+                                children(c_id, lambda c: c["label"] == "PP")))
     prt = first_child(c_id, lambda c: c["label"] == "PRT")
     particle = word_upper(first_child(prt["node_id"], lambda c: c["word"].isNotNull()))
     return F.struct(
         c_id.alias("clause_id"), word_upper(verb).alias("verb"), verb["label"].alias("verb_tag"),
         verb["first_token"].alias("verb_pos"), particle.alias("particle"), passive.alias("passive"),
         up["flag"].alias("negated"), subject.alias("subject_np"), obj["node_id"].alias("object_np"),
-        obj_head.alias("object_head"), pps.alias("pps"), enclosing.alias("parent_clause"),
+        obj_head.alias("object_head"), pps.alias("pps"), phrases.alias("phrases"), enclosing.alias("parent_clause"),
         n["first_token"].alias("first_token"), n["last_token"].alias("last_token"))
 
 
@@ -272,7 +299,7 @@ def clause_rows(parsed: DataFrame) -> DataFrame:
 
 def clause_table(parsed: DataFrame) -> DataFrame:
     """Clause rows with the prepositional phrases flattened to their prepositions."""
-    return clause_rows(parsed).withColumn("preps", F.transform("pps", lambda p: p["prep"])).drop("pps")
+    return clause_rows(parsed).withColumn("preps", F.transform("pps", lambda p: p["prep"])).drop("pps", "phrases")
 
 
 # ---------------------------------------------------------------- verbs
@@ -296,52 +323,76 @@ def verb_lexicon(verbs: DataFrame) -> DataFrame:
 def code_verbs(clauses: DataFrame, verbs: DataFrame) -> DataFrame:
     """Add ``verb_class`` and ``code``: the verb's code for its voice, particle verbs first.
 
-    A particle entry applies when the clause has that particle, or a
-    prepositional phrase starting with it.
+    A particle entry gives its code when the clause has that particle, or a
+    prepositional phrase starting with it; without it the verb keeps only
+    its class.
     """
-    lex = broadcast_if_small(verb_lexicon(verbs), 100_000)
+    lex = verb_lexicon(verbs).withColumnRenamed("particle", "lex_particle")
     preps = F.transform("pps", lambda p: p["prep"])
-    joined = clauses.join(lex.withColumnRenamed("particle", "lex_particle"), clauses["verb"] == lex["form"], "left")
     fits = (F.col("lex_particle").isNull()
-            | (F.col("lex_particle") == F.col("particle"))
-            | F.array_contains(preps, F.col("lex_particle")))
-    ranked = joined.where(F.col("form").isNull() | fits).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*KEYS, "clause_id")
-                                  .orderBy(F.col("lex_particle").isNull(), F.col("entry_no").asc_nulls_last())))
+            | F.coalesce(F.col("lex_particle") == F.col("particle"), F.lit(False))
+            | F.coalesce(F.array_contains(preps, F.col("lex_particle")), F.lit(False)))
+    joined = clauses.join(lex, clauses["verb"] == lex["form"], "left").withColumn("_fits", fits)
+    first = Window.partitionBy(*KEYS, "clause_id").orderBy(
+        F.col("_fits").desc(), F.col("lex_particle").isNull(), F.col("entry_no").asc_nulls_last())
     code = F.when(F.col("passive"), F.col("passive_code")).otherwise(F.col("active_code"))
-    return (ranked.where("_r = 1")
-            .withColumn("code", code)
-            .drop("_r", "form", "entry_no", "active_code", "passive_code"))
-
+    return (joined.withColumn("_r", F.row_number().over(first)).where("_r = 1")
+            .withColumn("code", F.when(F.col("_fits"), code))
+            .drop("_r", "_fits", "form", "entry_no", "active_code", "passive_code"))
 
-def default_patterns(spark: SparkSession) -> DataFrame:
-    """Starter verb patterns: LAUNCH with the object noun RAID and a phrase with ON codes an attack."""
-    return spark.createDataFrame([("LAUNCH", "RAID", "ON", "190")],
-                                 "verb_class string, object_head string, prep string, code string")
 
+def pattern_lexicon(patterns: DataFrame, synsets: DataFrame) -> DataFrame:
+    """One row per verb class: its patterns, those with the most slots first, then by id.
 
-def match_verb_patterns(coded: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Override ``code`` where the verb class, object noun and a preposition match a pattern.
-
-    A matched pattern's object is only a marker, so its noun phrase is no
-    longer read as a target (``object_np`` is cleared) and ``target_prep``
-    names the prepositional phrase that holds the target.
+    A slot head that names a synonym set stands for the set's members; a
+    slot with head ``+`` holds the event's target.
+    """
+    sets = synsets.groupBy(F.col("name").alias("head")).agg(F.flatten(F.collect_set("members")).alias("members"))
+    slots = (patterns.dropDuplicates(["pattern_id"])
+             .select("pattern_id", "verb_class", F.col("code").alias("p_code"), F.posexplode("slots").alias("pos", "s"))
+             .select("pattern_id", "verb_class", "p_code", "pos", "s.*").join(sets, "head", "left"))
+    slot = F.struct("pos", "side", "prep", (F.col("head") == "+").alias("is_target"),
+                    F.coalesce("members", F.array("head")).alias("heads"),
+                    F.coalesce("modifiers", F.array().cast("array<string>")).alias("modifiers"))
+    whole = slots.groupBy("pattern_id", "verb_class", "p_code").agg(F.collect_list(slot).alias("slots"))
+    ranked = F.struct((-F.size("slots")).alias("rank"), "pattern_id", F.col("p_code").alias("code"), "slots")
+    return whole.groupBy("verb_class").agg(F.sort_array(F.collect_list(ranked)).alias("patterns"))
+
+
+def _meets(phrase: Column, slot: Column) -> Column:
+    named = F.coalesce(F.array_contains(slot["heads"], phrase["head"]), F.lit(False)) & (
+        F.size(F.array_except(slot["modifiers"], phrase["words"])) == 0)
+    return (phrase["side"] == slot["side"]) & phrase["prep"].eqNullSafe(slot["prep"]) & (slot["is_target"] | named)
+
+
+def _pattern_target(pattern: Column) -> Column:
+    """The noun phrase in the target's slot that fills no other slot."""
+    return F.try_element_at(F.filter("phrases", lambda p: F.exists(
+        pattern["slots"], lambda s: s["is_target"] & _meets(p, s)) & ~F.exists(
+        pattern["slots"], lambda s: ~s["is_target"] & _meets(p, s))), F.lit(1))["np_id"]
+
+
+def match_verb_patterns(coded: DataFrame, patterns: DataFrame, synsets: DataFrame) -> DataFrame:
+    """Override ``code`` where all slots of a pattern of the verb's class are met.
+
+    A slot asks for a noun phrase before or after the verb, with its
+    preposition, head noun and modifiers. Adds ``pattern_id`` and
+    ``pattern_np``, the noun phrase that holds the target. The other slots
+    are only markers, so ``object_np`` is cleared.
     """
-    p = broadcast_if_small(patterns.select(
-        F.col("verb_class").alias("p_class"), F.col("object_head").alias("p_head"),
-        F.col("prep").alias("p_prep"), F.col("code").alias("p_code")), 100_000)
-    preps = F.transform("pps", lambda x: x["prep"])
-    cond = ((coded["verb_class"] == p["p_class"]) & (coded["object_head"] == p["p_head"])
-            & (p["p_prep"].isNull() | F.array_contains(preps, p["p_prep"])))
-    joined = coded.join(p, cond, "left")
-    ranked = joined.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*KEYS, "clause_id").orderBy(F.col("p_code").isNull(), F.col("p_prep").isNull())))
-    hit = F.col("p_code").isNotNull()
-    return (ranked.where("_r = 1")
-            .withColumn("code", F.when(hit, F.col("p_code")).otherwise(F.col("code")))
-            .withColumn("object_np", F.when(hit, F.lit(None).cast("int")).otherwise(F.col("object_np")))
-            .withColumn("target_prep", F.when(hit, F.col("p_prep")))
-            .drop("_r", "p_class", "p_head", "p_prep", "p_code"))
+    def met(pattern: Column) -> Column:
+        filled = F.forall(pattern["slots"], lambda s: F.exists("phrases", lambda p: _meets(p, s)))
+        aimed = F.exists(pattern["slots"], lambda s: s["is_target"])
+        return filled & (~aimed | _pattern_target(pattern).isNotNull())
+
+    best = F.try_element_at(F.filter("patterns", met), F.lit(1))
+    hit = F.col("_best").isNotNull()
+    return (coded.join(pattern_lexicon(patterns, synsets), "verb_class", "left").withColumn("_best", best)
+            .withColumn("code", F.when(hit, F.col("_best.code")).otherwise(F.col("code")))
+            .withColumn("object_np", F.when(~hit, F.col("object_np")))
+            .withColumn("pattern_id", F.col("_best.pattern_id"))
+            .withColumn("pattern_np", F.when(hit, _pattern_target(F.col("_best"))))
+            .drop("_best", "patterns", "phrases"))
 
 
 # ---------------------------------------------------------------- roles
@@ -367,8 +418,8 @@ def _pronoun(np_id: Column) -> Column:
 def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     """Source and target codes of each coded clause.
 
-    Active: the subject acts on the object, else on the first actor of a
-    prepositional phrase. Passive: the source follows BY, FROM or IN; the
+    Active: the subject acts on the target that a verb pattern found, else on
+    the object, else on the first actor of a prepositional phrase. Passive: the source follows BY, FROM or IN; the
     target is the subject, else follows AT, AGAINST, INTO or TOWARDS. A
     clause without a subject takes the subject of its enclosing clause. A
     reflexive pronoun stands for its clause's subject; another pronoun for
@@ -408,19 +459,21 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
     subject_codes = F.when(F.col("subject_np").isNotNull(), resolved(F.col("subject_np"))).otherwise(
         _codes(own_subject))
     object_codes = resolved(F.col("object_np"))
-    target_pp = F.when(F.col("target_prep").isNotNull(), _pp_codes(F.col("pps"), None))
-    active_target = F.when(F.size(object_codes) > 0, object_codes).otherwise(
-        F.coalesce(target_pp, _pp_codes(F.col("pps"), None)))
+    patterned = F.col("pattern_np").isNotNull()
+    active_target = (F.when(patterned, resolved(F.col("pattern_np")))
+                     .when(F.size(object_codes) > 0, object_codes).otherwise(_pp_codes(F.col("pps"), None)))
     passive_source = _pp_codes(F.col("pps"), PASSIVE_SOURCE_PREPS)
     passive_target = F.when(F.size(subject_codes) > 0, subject_codes).otherwise(
         _pp_codes(F.col("pps"), PASSIVE_TARGET_PREPS))
+
     def first_pp(preps: Sequence[str] | None) -> Column:
         chosen = F.col("pps") if preps is None else F.filter("pps", lambda p: p["prep"].isin(list(preps)))
         with_codes = F.filter(chosen, lambda p: F.size(_codes(p["np_id"])) > 0)
         return F.try_element_at(with_codes, F.lit(1))["np_id"]
 
     subject_np = F.coalesce(F.col("subject_np"), own_subject)
-    active_target_np = F.when(F.size(object_codes) > 0, F.col("object_np")).otherwise(first_pp(None))
+    active_target_np = (F.when(patterned, F.col("pattern_np"))
+                        .when(F.size(object_codes) > 0, F.col("object_np")).otherwise(first_pp(None)))
     passive_target_np = F.when(F.size(subject_codes) > 0, subject_np).otherwise(first_pp(PASSIVE_TARGET_PREPS))
     return (rows
             .withColumn("sources", F.when(F.col("passive"), passive_source).otherwise(subject_codes))
@@ -433,71 +486,63 @@ def assign_event_roles(coded: DataFrame, parsed_codes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- composition
 
 
-def default_intent_codes(spark: SparkSession) -> DataFrame:
-    """Intent verbs (family 03) with an action of family X: CAMEO's "express intent to X" codes."""
-    return spark.createDataFrame(
-        [("03", "04", "036"), ("03", "05", "032"), ("03", "06", "031"), ("03", "07", "033"), ("03", "08", "035")],
-        "outer_family string, inner_family string, code string")
-
+def _rule_key(relation: Column, outer: Column, inner: Column) -> Column:
+    return F.concat_ws("|", relation, F.coalesce(outer, F.lit("")), inner)
 
-def default_negation_codes(spark: SparkSession) -> DataFrame:
-    """Negated actions with a known CAMEO code: not giving material cooperation is a rejection of it."""
-    return spark.createDataFrame([("06", "121")], "family string, code string")
 
+def compose_nested_events(roles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Code each clause within the verbs that govern it, from the innermost outwards.
 
-def default_report_rules(spark: SparkSession) -> DataFrame:
-    """Reported-speech rules: A says that B attacked someone codes (A, B, accuse)."""
-    return spark.createDataFrame([("010", "19", "112")], "outer_code string, inner_family string, code string")
+    ``rules`` has ``relation``, ``outer_code``, ``inner_code`` and ``code``:
+    ``not`` negates a code, ``to`` joins a verb to an infinitive ("plan to
+    aid") and ``that`` joins it to a clause with its own subject ("said that
+    Norland attacked"), whose event then runs from the speaker to that
+    clause's source. A combination without a rule codes nothing. Verbs
+    without a code leave what they govern as it is, unless negated.
 
-
-def compose_nested_events(roles: DataFrame, intents: DataFrame, negations: DataFrame,
-                          reports: DataFrame) -> DataFrame:
-    """Merge verb chains, apply negation and rewrite reported events.
-
-    * A clause inside an intent clause ("planned to aid") takes the code of
-      the pair from ``intents``; an unlisted pair keeps the inner code.
-    * A negated clause takes the code of its family from ``negations``;
-      without one the event is dropped.
-    * A clause reported by a speech clause is rewritten by ``reports`` into
-      (speaker, inner source, rule code); otherwise it stands as it is.
-    * A clause that governs another one yields an event only when it has a
-      target itself: the inner clause speaks for it.
+    A clause that governs another one yields an event of its own only when
+    it has a target: the inner clause speaks for it.
     """
-    coded = roles.where(F.col("code").isNotNull())
-    outer = coded.select(*KEYS, F.col("clause_id").alias("parent_clause"), F.col("code").alias("outer_code"),
-                         F.col("sources").alias("outer_sources"), F.col("source_np").alias("outer_source_np"))
-    intent = broadcast_if_small(intents.select(F.col("outer_family").alias("i_outer"),
-                                               F.col("inner_family").alias("i_inner"),
-                                               F.col("code").alias("i_code")), 10_000)
-    negate = broadcast_if_small(negations.select(F.col("family").alias("n_family"),
-                                                 F.col("code").alias("n_code")), 10_000)
-    report = broadcast_if_small(reports.select(F.col("outer_code").alias("r_outer"),
-                                               F.col("inner_family").alias("r_inner"),
-                                               F.col("code").alias("r_code")), 10_000)
-    family = F.substring("code", 1, 2)
-    chained = (coded.join(outer, [*KEYS, "parent_clause"], "left")
-               .join(intent, (F.substring("outer_code", 1, 2) == F.col("i_outer")) & (family == F.col("i_inner")),
-                     "left")
-               .withColumn("code", F.coalesce("i_code", "code")))
-    negated = (chained.join(negate, family == F.col("n_family"), "left")
-               .withColumn("code", F.when(F.col("negated"), F.col("n_code")).otherwise(F.col("code"))))
-    reported = negated.join(report, (F.col("outer_code") == F.col("r_outer")) & (family == F.col("r_inner")),
-                            "left")
-    ruled = F.col("r_code").isNotNull()
-    rewritten = (reported
-                 .withColumn("targets", F.when(ruled, F.slice("sources", 1, 1)).otherwise(F.col("targets")))
-                 .withColumn("sources", F.when(ruled, F.col("outer_sources")).otherwise(F.col("sources")))
-                 .withColumn("target_np", F.when(ruled, F.col("source_np")).otherwise(F.col("target_np")))
-                 .withColumn("source_np", F.when(ruled, F.col("outer_source_np")).otherwise(F.col("source_np")))
-                 .withColumn("code", F.coalesce("r_code", "code")))
-    governs = (coded.where(F.col("parent_clause").isNotNull())
-               .select(*KEYS, F.col("parent_clause").alias("clause_id")).distinct()
-               .withColumn("_governs", F.lit(True)))
-    return (rewritten.join(governs, [*KEYS, "clause_id"], "left")
-            .where(F.col("code").isNotNull())
-            .where(F.col("_governs").isNull() | (F.size("targets") > 0))
-            .drop("_governs", "outer_code", "outer_sources", "outer_source_np", "i_outer", "i_inner", "i_code", "n_family",
-                  "n_code", "r_outer", "r_inner", "r_code"))
+    known = (rules.groupBy(_rule_key(F.col("relation"), F.col("outer_code"), F.col("inner_code")).alias("key"))
+             .agg(F.min("code").alias("code"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("key", "code"))).alias("rules")))
+
+    def coded_by(relation: Column, outer: Column, inner: Column) -> Column:
+        return F.when(inner.isNotNull(), F.try_element_at(F.col("_rules"), _rule_key(relation, outer, inner)))
+
+    def signed(code: Column, negated: Column) -> Column:
+        return F.when(negated, coded_by(F.lit("not"), F.lit(None).cast("string"), code)).otherwise(code)
+
+    has_subject = F.col("subject_np").isNotNull()
+    event = F.struct("sources", "targets", "source_np", "target_np")
+    clause = F.struct("clause_id", F.struct("parent_clause", "code", "negated", "sources", "source_np",
+                                            has_subject.alias("has_subject")))
+    sentence = Window.partitionBy(*KEYS)
+    rows = (roles.withColumn("_clauses", F.map_from_entries(F.collect_list(clause).over(sentence)))
+            .withColumn("_governs", F.array_contains(F.collect_set(F.when(F.col("code").isNotNull(), F.col("parent_clause")))
+                                                     .over(sentence), F.col("clause_id")))
+            .where(F.col("code").isNotNull() & (~F.col("_governs") | (F.size("targets") > 0)))
+            .withColumn("_rules", known.scalar()))
+    start = F.struct(F.col("parent_clause").alias("above"), has_subject.alias("has_subject"),
+                     signed(F.col("code"), F.col("negated")).alias("code"), event.alias("event"))
+
+    def step(acc: Column, _: Column) -> Column:
+        outer = F.try_element_at(F.col("_clauses"), acc["above"])
+        joined = outer["code"].isNotNull()
+        relation = F.when(acc["has_subject"], F.lit("that")).otherwise(F.lit("to"))
+        whole = F.when(joined, coded_by(relation, outer["code"], acc["code"])).otherwise(acc["code"])
+        reported = F.struct(outer["sources"].alias("sources"), acc["event"]["sources"].alias("targets"),
+                            outer["source_np"].alias("source_np"), acc["event"]["source_np"].alias("target_np"))
+        return F.when(outer.isNull(), acc).otherwise(F.struct(
+            outer["parent_clause"].alias("above"), outer["has_subject"].alias("has_subject"),
+            signed(whole, outer["negated"]).alias("code"),
+            F.when(joined & acc["has_subject"], reported).otherwise(acc["event"]).alias("event")))
+
+    composed = F.aggregate(F.sequence(F.lit(1), F.size("_clauses")), start, step)
+    return (rows.withColumn("_whole", composed)
+            .withColumns({"code": F.col("_whole.code")}
+                         | {c: F.col(f"_whole.event.{c}") for c in ("sources", "targets", "source_np", "target_np")})
+            .where(F.col("code").isNotNull()).drop("_whole", "_clauses", "_governs", "_rules"))
 
 
 # ---------------------------------------------------------------- dyads
@@ -529,26 +574,24 @@ def emit_event_dyads(composed: DataFrame, require_dyad: bool = True) -> DataFram
 # ---------------------------------------------------------------- pipeline
 
 
-def sentence_events(sentences: DataFrame, actors: DataFrame, agents: DataFrame, verbs: DataFrame,
-                    discards: DataFrame, patterns: DataFrame | None = None, intents: DataFrame | None = None,
-                    negations: DataFrame | None = None, reports: DataFrame | None = None,
-                    lead: int = LEAD, require_dyad: bool = True) -> DataFrame:
-    """Events per sentence: ``doc_id, sent_pos, story_date, batch, clause_id, source, target, code``, plus clause details."""
-    spark = sentences.sparkSession
-    parsed = materialize(coding_sentences(sentences, discards, lead), "parsed-sentences")
-    mentions = tag_actor_mentions(parsed, actors, agents)
-    with_codes = noun_phrase_codes(parsed, mentions)
-    clauses = clause_rows(parsed)
-    coded = match_verb_patterns(code_verbs(clauses, verbs), patterns if patterns is not None else default_patterns(spark))
-    roles = materialize(assign_event_roles(coded, with_codes), "clause-roles")
-    composed = compose_nested_events(
-        roles,
-        intents if intents is not None else default_intent_codes(spark),
-        negations if negations is not None else default_negation_codes(spark),
-        reports if reports is not None else default_report_rules(spark))
-    dyads = emit_event_dyads(composed, require_dyad)
-    context = parsed.select(*KEYS, "story_date", "batch")
-    return dyads.join(context, KEYS)
+def clause_roles(parsed: DataFrame, mentions: DataFrame, lex: Mapping[str, DataFrame]) -> DataFrame:
+    """Coded clauses of parsed sentences with their sources and targets."""
+    coded = match_verb_patterns(code_verbs(clause_rows(parsed), lex["verbs"]), lex["patterns"], lex["synsets"])
+    return assign_event_roles(coded, noun_phrase_codes(parsed, mentions))
+
+
+def sentence_events(sentences: DataFrame, lex: Mapping[str, DataFrame], lead: int = LEAD,
+                    require_dyad: bool = True) -> DataFrame:
+    """Events per sentence: ``doc_id, sent_pos, story_date, batch, clause_id, source, target, code``, plus clause details.
+
+    ``lex`` holds the dictionaries ``actors``, ``agents``, ``verbs``,
+    ``patterns``, ``synsets``, ``code_rules`` and ``discards``.
+    """
+    parsed = materialize(coding_sentences(sentences, lex["discards"], lead), "parsed-sentences")
+    mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
+    roles = materialize(clause_roles(parsed, mentions, lex), "clause-roles")
+    dyads = emit_event_dyads(compose_nested_events(roles, lex["code_rules"]), require_dyad)
+    return dyads.join(parsed.select(*KEYS, "story_date", "batch"), KEYS)
 
 
 def dedupe_story_events(events: DataFrame, issues: DataFrame | None = None) -> DataFrame:
@@ -570,14 +613,16 @@ def dedupe_story_events(events: DataFrame, issues: DataFrame | None = None) -> D
 # ---------------------------------------------------------------- jobs
 
 
-def _lexicons(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, tables_dir, name) for name in ("actors", "agents", "verbs", "discards", "issues")}
+DICTIONARIES = ("actors", "agents", "verbs", "patterns", "synsets", "code_rules", "discards", "issues")
+
+
+def dictionaries(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The dictionary tables that event coding reads."""
+    return {name: read_table(spark, tables_dir, name) for name in DICTIONARIES}
 
 
 def sentence_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lex = _lexicons(spark, tables_dir)
-    return sentence_events(sentences_of(spark, tables_dir, LEAD), lex["actors"], lex["agents"], lex["verbs"],
-                           lex["discards"])
+    return sentence_events(sentences_of(spark, tables_dir, LEAD), dictionaries(spark, tables_dir))
 
 
 def parsed_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -610,17 +655,14 @@ def code_verbs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_verb_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = code_verbs(clause_rows(parsed_of(spark, tables_dir)), read_table(spark, tables_dir, "verbs"))
-    matched = match_verb_patterns(coded, default_patterns(spark))
-    return matched.select(*KEYS, "clause_id", "verb", "verb_class", "object_head", "target_prep", "code")
+    matched = match_verb_patterns(coded, read_table(spark, tables_dir, "patterns"), read_table(spark, tables_dir, "synsets"))
+    return matched.select(*KEYS, "clause_id", "verb", "verb_class", "object_head", "pattern_id", "pattern_np", "code")
 
 
 def _roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lex = _lexicons(spark, tables_dir)
+    lex = dictionaries(spark, tables_dir)
     parsed = parsed_of(spark, tables_dir)
-    mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
-    with_codes = noun_phrase_codes(parsed, mentions)
-    coded = match_verb_patterns(code_verbs(clause_rows(parsed), lex["verbs"]), default_patterns(spark))
-    return materialize(assign_event_roles(coded, with_codes), "clause-roles")
+    return materialize(clause_roles(parsed, tag_actor_mentions(parsed, lex["actors"], lex["agents"]), lex), "clause-roles")
 
 
 def resolve_pronouns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -634,8 +676,7 @@ def assign_event_roles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compose_nested_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    composed = compose_nested_events(_roles(spark, tables_dir), default_intent_codes(spark),
-                                     default_negation_codes(spark), default_report_rules(spark))
+    composed = compose_nested_events(_roles(spark, tables_dir), read_table(spark, tables_dir, "code_rules"))
     return composed.select(*KEYS, "clause_id", "verb", "negated", "parent_clause", "code", "sources", "targets")
 
 
@@ -849,19 +890,14 @@ def phrase_heads(parsed: DataFrame) -> DataFrame:
 
 def coding_run(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Parse, tag and code the lead sentences once; the stages later jobs reuse are written out."""
-    lex = _lexicons(spark, tables_dir)
-    sentences = sentences_of(spark, tables_dir)
-    lead = lead_sentences(sentences, LEAD)
-    parsed = materialize(coding_sentences(sentences, lex["discards"]), "parsed-sentences")
+    lex = dictionaries(spark, tables_dir)
+    lead = sentences_of(spark, tables_dir, LEAD)
+    parsed = materialize(coding_sentences(lead, lex["discards"]), "parsed-sentences")
     mentions = materialize(tag_actor_mentions(parsed, lex["actors"], lex["agents"]), "mentions")
-    with_codes = noun_phrase_codes(parsed, mentions)
-    coded = match_verb_patterns(code_verbs(clause_rows(parsed), lex["verbs"]), default_patterns(spark))
-    roles = materialize(assign_event_roles(coded, with_codes), "clause-roles")
-    composed = compose_nested_events(roles, default_intent_codes(spark), default_negation_codes(spark),
-                                     default_report_rules(spark))
-    events = materialize(emit_event_dyads(composed).join(parsed.select(*KEYS, "story_date", "batch"), KEYS),
-                         "events")
-    return {"sentences": sentences, "lead": lead, "parsed": parsed, "mentions": mentions, "roles": roles,
+    roles = materialize(clause_roles(parsed, mentions, lex), "clause-roles")
+    events = materialize(emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
+                         .join(parsed.select(*KEYS, "story_date", "batch"), KEYS), "events")
+    return {"sentences": sentences_of(spark, tables_dir), "lead": lead, "parsed": parsed, "mentions": mentions, "roles": roles,
             "events": events, **lex}
 
 

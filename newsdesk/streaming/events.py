@@ -16,40 +16,29 @@ from pyspark.sql import functions as F
 from newsdesk.plans.discovery import article_person_tokens, count_mentions
 from newsdesk.plans.events import (
     KEYS,
-    assign_event_roles,
-    clause_rows,
-    code_verbs,
+    clause_roles,
     coding_sentences,
     compose_nested_events,
     count_issues,
     dedupe_story_events,
-    default_intent_codes,
-    default_negation_codes,
-    default_patterns,
-    default_report_rules,
+    dictionaries,
     emit_event_dyads,
     event_candidates,
-    match_verb_patterns,
-    noun_phrase_codes,
     tag_actor_mentions,
     unmatched_noun_words,
 )
 from newsdesk.session import materialize, run_folder
 from newsdesk.sources.articles import ingest_articles
-from newsdesk.sources.tables import read_table
 from newsdesk.streaming.articles import article_stream, top_names_per_article
 from newsdesk.streaming.runner import read_epochs, run_batches, write_epoch
 
 
 def _code_batch(sentences: DataFrame, lex: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    spark = sentences.sparkSession
     parsed = materialize(coding_sentences(sentences, lex["discards"]), "stream-parsed")
     mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
-    coded = match_verb_patterns(code_verbs(clause_rows(parsed), lex["verbs"]), default_patterns(spark))
-    roles = materialize(assign_event_roles(coded, noun_phrase_codes(parsed, mentions)), "stream-roles")
-    composed = compose_nested_events(roles, default_intent_codes(spark), default_negation_codes(spark),
-                                     default_report_rules(spark))
-    events = emit_event_dyads(composed).join(parsed.select(*KEYS, "story_date", "batch"), KEYS)
+    roles = materialize(clause_roles(parsed, mentions, lex), "stream-roles")
+    events = (emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
+              .join(parsed.select(*KEYS, "story_date", "batch"), KEYS))
     return {"parsed": parsed, "mentions": mentions, "events": events}
 
 
@@ -111,13 +100,9 @@ def read_discovered(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _lexicons(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, tables_dir, name) for name in ("actors", "agents", "verbs", "discards", "issues")}
-
-
 def stream_code_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "code-stream")
-    code_events_stream(article_stream(spark, tables_dir, glob="articles.parquet"), _lexicons(spark, tables_dir),
+    code_events_stream(article_stream(spark, tables_dir, glob="articles.parquet"), dictionaries(spark, tables_dir),
                        f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return read_coded_events(spark, f"{folder}/output")
 
@@ -125,5 +110,5 @@ def stream_code_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_discover_actors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "discover-stream")
     discover_actors_stream(article_stream(spark, tables_dir, glob="articles.parquet"),
-                           _lexicons(spark, tables_dir), f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+                           dictionaries(spark, tables_dir), f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
     return read_discovered(spark, f"{folder}/output")

@@ -22,6 +22,7 @@ def lexicons(spark):
     actors = spark.createDataFrame([
         (1, "NORLAND", ["NORLAND"], [("NRL", None, None)]),
         (2, "SUDIA", ["SUDIA"], [("SUD", None, None)]),
+        (5, "VESTIA", ["VESTIA"], [("VES", None, None)]),
         (3, "NORLAND TRADE COUNCIL", [], [("IGOTRD", None, None)]),
         (4, "OREN TALL", [], [("NRLGOV", "20100101", "20200101"), ("NRLELI", None, None)]),
     ], ACTOR)
@@ -40,7 +41,19 @@ def lexicons(spark):
         (8, "LAUNCH", None, "LAUNCH", None, ["LAUNCH", "LAUNCHED"], None, None),
     ], VERB)
     discards = spark.createDataFrame([("CHESS FINAL", "sentence"), ("FILM FESTIVAL", "story")], "phrase string, scope string")
-    return actors, agents, verbs, discards
+    patterns = spark.createDataFrame([
+        (2, "LAUNCH", "190", [("after", None, "&RAID", []), ("after", "ON", "+", [])]),
+        (1, "LAUNCH", "195", [("after", None, "&RAID", ["AIR"]), ("after", "ON", "+", [])]),
+        (3, "ATTACK", "183", [("before", None, "BOMB", []), ("after", None, "+", [])]),
+    ], "pattern_id long, verb_class string, code string, "
+       "slots array<struct<side:string,prep:string,head:string,modifiers:array<string>>>")
+    rules = spark.createDataFrame([
+        (1, "not", None, "060", "121"), (2, "to", "030", "070", "033"), (3, "to", "030", "190", "138"),
+        (4, "that", "010", "190", "112"), (5, "that", "010", "138", "112"), (5, "that", "010", "138", "112"),
+    ], "rule_id long, relation string, outer_code string, inner_code string, code string")
+    return {"actors": actors, "agents": agents, "verbs": verbs, "discards": discards, "patterns": patterns,
+            "synsets": spark.createDataFrame([("&RAID", ["RAID", "STRIKE"])], "name string, members array<string>"),
+            "code_rules": rules}
 
 
 # Parses are written by hand for the test.
@@ -83,6 +96,35 @@ CASES = {
                       "(ROOT (S (NP (DT The) (NNP Norland) (NNP Trade) (NNP Council)) (VP (VBD aided) "
                       "(NP (NNP Sudia))) (. .)))",
                       {("IGOTRD", "SUD", "070")}),
+    "negated plan": ("Norland did not plan to aid Sudia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD did) (RB not) (VP (VB plan) (S (VP (TO to) (VP (VB aid) "
+        "(NP (NNP Sudia))))))) (. .)))",
+        set()),
+    "negated report": ("Norland did not say Sudia attacked Vestia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD did) (RB not) (VP (VB say) (SBAR (S (NP (NNP Sudia)) "
+        "(VP (VBD attacked) (NP (NNP Vestia))))))) (. .)))",
+        set()),
+    "reported plan": ("Norland said Sudia planned to attack Vestia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD said) (SBAR (S (NP (NNP Sudia)) (VP (VBD planned) (S (VP (TO to) "
+        "(VP (VB attack) (NP (NNP Vestia))))))))) (. .)))",
+        {("NRL", "SUD", "112")}),
+    "pattern with its own preposition": ("Norland launched a raid from Vestia on Sudia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD launched) (NP (DT a) (NN raid)) (PP (IN from) (NP (NNP Vestia))) "
+        "(PP (IN on) (NP (NNP Sudia)))) (. .)))",
+        {("NRL", "SUD", "190")}),
+    "pattern with a modifier inside the object": ("Norland launched an air strike on Sudia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD launched) (NP (NP (DT an) (NN air) (NN strike)) "
+        "(PP (IN on) (NP (NNP Sudia))))) (. .)))",
+        {("NRL", "SUD", "195")}),
+    "pattern before the verb": ("The Norland bomb attacked Sudia .",
+        "(ROOT (S (NP (DT The) (NNP Norland) (NN bomb)) (VP (VBD attacked) (NP (NNP Sudia))) (. .)))",
+        {("NRL", "SUD", "183")}),
+    "two targets in a flat phrase": ("Norland attacked Sudia and Vestia .",
+        "(ROOT (S (NP (NNP Norland)) (VP (VBD attacked) (NP (NNP Sudia) (CC and) (NNP Vestia))) (. .)))",
+        {("NRL", "SUD", "190"), ("NRL", "VES", "190")}),
+    "cooperation in a flat phrase": ("Norland and Sudia consulted .",
+        "(ROOT (S (NP (NNP Norland) (CC and) (NNP Sudia)) (VP (VBD consulted)) (. .)))",
+        {("NRL", "SUD", "040"), ("SUD", "NRL", "040")}),
     "discarded": ("Norland attacked Sudia at the chess final .",
                   "(ROOT (S (NP (NNP Norland)) (VP (VBD attacked) (NP (NNP Sudia)) (PP (IN at) (NP (DT the) "
                   "(NN chess) (NN final)))) (. .)))",
@@ -100,11 +142,11 @@ def _sentences(spark, rows):
 
 @pytest.fixture(scope="module")
 def coded_cases(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     names = sorted(CASES)
     frame = _sentences(spark, [CASES[n][:2] for n in names])
     got: dict[str, set] = {n: set() for n in names}
-    for r in events.sentence_events(frame, actors, agents, verbs, discards).collect():
+    for r in events.sentence_events(frame, lexicons).collect():
         got[names[int(r.doc_id[1:])]].add((r.source, r.target, r.code))
     return got
 
@@ -115,7 +157,7 @@ def test_case(coded_cases, case):
 
 
 def test_pronouns_take_clause_subjects(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     rows = [
         ("Norland said Sudia attacked it .",
          "(ROOT (S (NP (NNP Norland)) (VP (VBD said) (SBAR (S (NP (NNP Sudia)) (VP (VBD attacked) "
@@ -126,42 +168,40 @@ def test_pronouns_take_clause_subjects(spark, lexicons):
     ]
     parsed = events.coding_sentences(_sentences(spark, rows), discards)
     mentions = events.tag_actor_mentions(parsed, actors, agents)
-    coded = events.match_verb_patterns(events.code_verbs(events.clause_rows(parsed), verbs),
-                                       events.default_patterns(spark))
-    roles = events.assign_event_roles(coded, events.noun_phrase_codes(parsed, mentions))
+    roles = events.clause_roles(parsed, mentions, lexicons)
     got = {r.doc_id: r.targets for r in roles.where(F.col("verb") == "ATTACKED").collect()}
     assert got == {"d0": ["NRL"], "d1": ["SUD"]}
 
 
 def test_dates_change_the_actor_code(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     text, parse = "Oren Tall attacked Sudia .", ("(ROOT (S (NP (NNP Oren) (NNP Tall)) (VP (VBD attacked) "
                                                  "(NP (NNP Sudia))) (. .)))")
     frame = _sentences(spark, [(text, parse)] * 3).withColumn(
         "story_date", F.element_at(F.array(F.lit(dt.date(2009, 12, 31)), F.lit(dt.date(2010, 1, 1)),
                                            F.lit(dt.date(2020, 1, 1))),
                                    F.substring("doc_id", 2, 1).cast("int") + 1))
-    got = {r.doc_id: r.source for r in events.sentence_events(frame, actors, agents, verbs, discards).collect()}
+    got = {r.doc_id: r.source for r in events.sentence_events(frame, lexicons).collect()}
     assert got == {"d0": "NRLELI", "d1": "NRLGOV", "d2": "NRLELI"}
 
 
 def test_story_dedupe_and_summary(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     text, parse, _ = CASES["active"]
     frame = _sentences(spark, [(text, parse)]).unionByName(
         _sentences(spark, [(text, parse)]).withColumn("sent_pos", F.lit(2)))
-    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    coded = events.sentence_events(frame, lexicons)
     deduped = events.dedupe_story_events(coded).collect()
     assert len(deduped) == 1 and deduped[0].sent_ids == [1, 2]
 
 
 def test_story_outputs(spark, lexicons, tmp_path):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     names = ["active", "cooperation", "discarded"]
     rows = [("wire_eng_1", "b1", dt.date(2015, 6, 1), i + 1, str(i + 1), CASES[n][0], CASES[n][1], None, None)
             for i, n in enumerate(names)]
     frame = spark.createDataFrame(rows, _sentences(spark, []).schema)
-    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    coded = events.sentence_events(frame, lexicons)
     by_story = events.events_by_story(coded).collect()
     assert len(by_story) == 1
     assert [(e.sent_pos, e.source, e.target, e.code) for e in by_story[0].events] == [
@@ -180,12 +220,12 @@ def test_story_outputs(spark, lexicons, tmp_path):
 
 
 def test_evidence_text(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     text, parse, _ = CASES["actor with role and date"]
     frame = _sentences(spark, [(text, parse)])
     parsed = events.coding_sentences(frame, discards)
     mentions = events.tag_actor_mentions(parsed, actors, agents)
-    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    coded = events.sentence_events(frame, lexicons)
     got = events.attach_event_evidence(coded, parsed, mentions, actors).first()
     assert got.source_text == "NORLAND MINISTER OREN TALL" and got.target_text == "SUDIA REBELS"
     assert got.verb_text == "ARRESTED" and got.source_root == "NORLAND" and got.target_root == "SUDIA"
@@ -200,12 +240,12 @@ def test_monthly_counts(spark):
 
 
 def test_evidence_for_inherited_and_reported_roles(spark, lexicons):
-    actors, agents, verbs, discards = lexicons
+    actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     names = ["verb chain", "reported", "passive"]
     frame = _sentences(spark, [CASES[n][:2] for n in names])
     parsed = events.coding_sentences(frame, discards)
     mentions = events.tag_actor_mentions(parsed, actors, agents)
-    coded = events.sentence_events(frame, actors, agents, verbs, discards)
+    coded = events.sentence_events(frame, lexicons)
     got = {r.doc_id: (r.source_text, r.target_text)
            for r in events.attach_event_evidence(coded, parsed, mentions, actors).collect()}
     assert got == {"d0": ("NORLAND", "SUDIA"), "d1": ("NORLAND", "SUDIA"), "d2": ("NORLAND", "SUDIA")}
