@@ -4,8 +4,9 @@ A document is the set of its distinct word shingles. Under each of 256 random
 orders of all shingles, two sets have the same least shingle with a chance
 equal to their Jaccard similarity. The least values serve twice:
 
-* groups of five whole values make 25 band keys; documents that share a key
-  are candidates (a pair at similarity 0.8 shares none once in 20,000 times);
+* groups of whole values make band keys; documents that share a key are
+  candidates. Groups are as long as they can be while a pair at the wanted
+  similarity shares no key less than once in 20,000 times;
 * the two low bits of every value are packed into eight longs. The share of
   equal bit pairs, corrected for the quarter that agree by chance, estimates
   the similarity, so most candidates are settled by counting bits.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import sqrt
+from math import ceil, log, log1p, sqrt
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,21 @@ from newsdesk.llm.hashing import chunks, mix, shingle_sets
 from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
-HASHES, BANDS, ROWS = 256, 25, 5
+HASHES, MISSED = 256, 1 / 20_000
 LONGS = HASHES * 2 // 64
 _random = np.random.default_rng(7)
 FLIPS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
 FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-BAND_FACTORS = _random.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BAND_FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_shape(similarity: float) -> tuple[int, int]:
+    """Number of bands and values in each: the longest bands that miss few pairs of this similarity."""
+    def bands(rows: int) -> int:
+        return ceil(log(MISSED) / log1p(-similarity**rows)) if similarity < 1 else 1
+
+    rows = max((r for r in range(1, 33) if r * bands(r) <= HASHES), default=1)
+    return min(bands(rows), HASHES), rows
 
 
 def least_values(sets: list[np.ndarray]) -> np.ndarray:
@@ -46,17 +56,20 @@ def least_values(sets: list[np.ndarray]) -> np.ndarray:
                      for flip, factor in zip(FLIPS, FACTORS)], axis=1)
 
 
-def sketches(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sketches(least: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of each row of least values."""
-    rows = least[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
-    keys = mix((rows * BAND_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    used = bands * rows
+    scaled = (least[:, :used].astype(np.uint64) * BAND_FACTORS[:used]).reshape(-1, bands, rows)
+    keys = mix(scaled.sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
     low = (least & np.uint32(3)).astype(np.uint64).reshape(-1, LONGS, 32)
     packed = (low << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
     return keys.view(np.int64), packed.view(np.int64)
 
 
-def sign_documents(texts: DataFrame, words: int) -> DataFrame:
+def sign_documents(texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """``(id, n, set_key, bands, bits)`` per row of ``(id, text)``; no bands for an empty set."""
+    shape = band_shape(similarity)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, run in chunks(t.encode() for t in batch["text"]):
@@ -64,7 +77,7 @@ def sign_documents(texts: DataFrame, words: int) -> DataFrame:
                 full = [i for i, s in enumerate(sets) if len(s)]
                 bands, bits = [None] * len(sets), [None] * len(sets)
                 if full:
-                    for i, k, p in zip(full, *sketches(least_values([sets[i] for i in full]))):
+                    for i, k, p in zip(full, *sketches(least_values([sets[i] for i in full]), *shape)):
                         bands[i], bits[i] = k, p
                 yield pd.DataFrame({
                     "id": batch["id"].iloc[first:first + len(run)].array,
@@ -125,21 +138,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     document. Each bucket's members are first compared with the bucket's
     leader, the one that meets most others over all buckets (of edited
     copies, their original). Only members that this leaves in different
-    components are then compared with each other, so no pair of the bucket
-    goes untested and a group of near copies isn't expanded into all its pairs.
+    components are then compared with each other, each pair in the first
+    bucket that it shares, so no pair of the bucket goes untested and a group of near copies isn't expanded into all its pairs.
 
     Null texts and texts without words link with nothing. A row without an
     id has no component and is kept. Rows that repeat an id belong to one
     document: their groups are joined. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    signed = materialize(sign_documents(texts, words), "minhash-signatures")
+    signed = materialize(sign_documents(texts, words, percent / 100), "minhash-signatures")
     usable = signed.where("id IS NOT NULL AND n > 0")
     classes = materialize(
         usable.groupBy("set_key").agg(F.min_by(F.struct("id", "bands", "bits"), "id").alias("r")).select("set_key", "r.*"),
         "minhash-classes")
     bits = classes.select("id", "bits")
-    members = classes.select(F.explode("bands").alias("band"), "id")
+    members = classes.select(F.posexplode("bands").alias("place", "band"), "id")
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "band"), "minhash-buckets")
     company = members.groupBy("id").agg(F.sum("size").alias("met"))
@@ -158,17 +171,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
         .where(are_similar(percent)).select("a", "b"), "minhash-links")
 
-    rest = (members.where("size > 2").join(connected_components(found), "id", "left").join(bits, "id")
-            .select("band", "id", "bits", F.coalesce("component_id", "id").alias("part")))
+    rest = (members.where("size > 2").join(connected_components(found), "id", "left")
+            .join(classes.select("id", "bits", "bands"), "id")
+            .select("band", "id", "bits", F.slice("bands", F.lit(1), F.col("place")).alias("earlier"), F.coalesce("component_id", "id").alias("part")))
     mixed = rest.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     rest = materialize(rest.join(mixed.select("band"), "band", "left_semi"), "minhash-open-buckets")
     rest = rest.join(full_sets(texts, rest.select("id"), words), "id")
     a, b = (rest.select("band", *(F.col(c).alias(f"{side}_{name}") for c, name in
-                                  (("id", "id"), ("bits", "bits"), ("part", "part"), ("shingles", "set"))))
+                                  (("id", "id"), ("bits", "bits"), ("part", "part"), ("earlier", "earlier"), ("shingles", "set"))))
             for side in "ab")
     found = found.unionAll(
         a.join(b, (a["band"] == b["band"]) & (F.col("a_id") < F.col("b_id")) & (F.col("a_part") != F.col("b_part"))
-               & may_be_similar(percent / 100) & are_similar(percent))
+               & may_be_similar(percent / 100) & ~F.arrays_overlap("a_earlier", "b_earlier") & are_similar(percent))
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     same_set = usable.join(classes.select("set_key", F.col("id").alias("a")), "set_key").select("a", F.col("id").alias("b"))
     groups = connected_components(found.unionAll(same_set))
