@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.functions.dates import day_number
+from newsdesk.functions.dates import day_number, story_date
 from newsdesk.functions.parse_trees import constituents, leaves, normalized_parse
 from newsdesk.functions.text import upper_tokens, whitespace_tokens
 from newsdesk.operators.lexicons import actor_lexicon, agent_lexicon
 from newsdesk.operators.phrases import leftmost_longest, match_all
-from newsdesk.sources.articles import dated_documents, ingest_articles, write_sentence_table
+from newsdesk.sources.articles import first_copies, ingest_articles, write_sentence_table
 from newsdesk.sources.tables import read_table
 
 LEAD = 7
@@ -219,8 +219,9 @@ def ingest_articles_job(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def normalize_article_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = dated_documents(read_table(spark, tables_dir, "articles"))
-    return docs.select("doc_id", "date_line", "story_date", day_number("story_date").alias("day_number"))
+    docs = first_copies(read_table(spark, tables_dir, "articles").select("doc_id", "batch", "date_line"))
+    return docs.withColumn("story_date", story_date("date_line")).select(
+        "doc_id", "date_line", "story_date", day_number("story_date").alias("day_number"))
 
 
 def lead_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:

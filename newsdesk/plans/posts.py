@@ -23,8 +23,15 @@ POST_TOKEN = r"[\p{L}\p{Nd}_#]+"
 
 
 def check_payloads(posts: DataFrame) -> DataFrame:
-    """Posts with ``keys`` (top-level JSON keys, null when unreadable) and ``reject_reason``."""
-    keys = F.json_object_keys("payload")
+    """Posts with ``_keys`` (top-level JSON keys, null when unreadable) and ``reject_reason``.
+
+    The JSON reader stops after the first value and so misses text behind
+    it; as the only element of a list, a payload has to be valid to its end.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<text:string>>",
+                         {"allowSingleQuotes": "false"})
+    whole = (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull()
+    keys = F.when(whole, F.json_object_keys("payload"))
     return (posts.withColumn("_keys", keys)
             .withColumn("reject_reason", F.when(F.col("_keys").isNull(), F.lit("payload is not a JSON object"))))
 

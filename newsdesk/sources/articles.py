@@ -58,25 +58,25 @@ def dated_documents(articles: DataFrame) -> DataFrame:
     return docs.withColumn("reject_reason", reason)
 
 
-def flatten_sentences(docs: DataFrame, lead: int | None = None) -> DataFrame:
-    """One row per sentence of accepted documents, ``sent_pos`` 1-based.
-
-    With ``lead`` only the first ``lead`` sentences are exploded, so the
-    rest of a long story never becomes rows.
-    """
+def flatten_sentences(docs: DataFrame) -> DataFrame:
+    """One row per sentence of accepted documents, ``sent_pos`` 1-based."""
     accepted = docs.where(F.col("reject_reason").isNull())
-    arr = F.slice("sentences", 1, lead) if lead else F.col("sentences")
-    return (accepted.select("doc_id", "batch", "story_date", F.posexplode(arr).alias("pos", "s"))
+    return (accepted.select("doc_id", "batch", "story_date", F.posexplode("sentences").alias("pos", "s"))
             .select("doc_id", "batch", "story_date", (F.col("pos") + 1).cast("int").alias("sent_pos"),
                     "s.sentence_id", "s.sentence", "s.parse_sentence", "s.ner", "s.sentiment"))
 
 
 def ingest_articles(articles: DataFrame, lead: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The flat dated sentence table and the rejected documents with a reason."""
-    docs = dated_documents(articles)
+    """The flat dated sentence table and the rejected documents with a reason.
+
+    Columns that neither needs, and with ``lead`` all later sentences, are
+    left out before copies of a document are compared.
+    """
+    sentences = F.slice("sentences", 1, lead) if lead else F.col("sentences")
+    docs = dated_documents(articles.select("doc_id", "batch", "date_line", sentences.alias("sentences")))
     rejects = docs.where(F.col("reject_reason").isNotNull()).select(
         "doc_id", "batch", "date_line", "reject_reason")
-    return flatten_sentences(docs, lead), rejects
+    return flatten_sentences(docs), rejects
 
 
 def read_articles_json(spark, path: str) -> tuple[DataFrame, DataFrame]:

@@ -101,11 +101,18 @@ def write_key_value_text(df: DataFrame, path: str, key: str, values: Sequence[st
                          value_sep: str = "\t") -> None:
     """Write ``key<TAB>value`` part files, several values joined by ``value_sep``.
 
-    Null values are written as empty text. Each task writes its own part
+    Null values are written as empty text; line breaks, tabs and backslashes
+    inside a value are written as ``\\n``, ``\\r``, ``\\t`` and ``\\\\``, so a record
+    stays on its line. Each task writes its own part
     file; nothing is gathered on the driver.
     """
-    text = F.concat_ws("\t", F.coalesce(F.col(key).cast("string"), F.lit("")),
-                       F.concat_ws(value_sep, *[F.coalesce(F.col(v).cast("string"), F.lit("")) for v in values]))
+    def escaped(name: str) -> Column:
+        value = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+            value = F.replace(value, F.lit(raw), F.lit(written))
+        return value
+
+    text = F.concat_ws("\t", escaped(key), F.concat_ws(value_sep, *[escaped(v) for v in values]))
     df.select(text.alias("value")).write.mode("overwrite").text(path)
 
 

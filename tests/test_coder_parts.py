@@ -1,12 +1,10 @@
-"""Lexicon expansion, issue counts, phrase heads and segmentation against plain-Python versions."""
+"""Lexicon expansion, issue counts and phrase heads."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import regex
-
-from newsdesk.plans import documents, events
+from newsdesk.plans import events
 
 VERB = ("entry_no int, verb_class string, class_code string, stem string, particle string, forms array<string>, "
         "active_code string, passive_code string")
@@ -66,29 +64,3 @@ def test_phrase_heads(spark):
     assert heads[(1, "S")] == "attack"
     assert heads[(14, "NP")] == "it"
     assert heads[(10, "VP")] == "attack"
-
-
-BOUNDARY = regex.compile(documents.BOUNDARY.replace(r"\z", r"\Z"))
-
-
-def _segment(text: str, min_len: int, max_len: int) -> list[str]:
-    pieces = [p for p in BOUNDARY.split(text.strip()) if p != ""]
-    done, cur, brackets, quotes = [], "", 0, 0
-    for p in pieces:
-        cur = p if cur == "" else f"{cur} {p}"
-        brackets += p.count("(") - p.count(")") + p.count("[") - p.count("]")
-        quotes += p.count('"')
-        if brackets <= 0 and quotes % 2 == 0 and len(cur) > min_len:
-            done.append(cur)
-            cur, brackets, quotes = "", 0, 0
-    return [s for s in done if len(s) < max_len]
-
-
-def test_segmentation_matches_plain_python(spark, tiny_dir):
-    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text")
-    got = {}
-    for r in documents.segment_sentences(docs).collect():
-        got.setdefault(r.doc_id, []).append((r.sent_pos, r.sentence))
-    for r in docs.collect():
-        want = _segment(r.text or "", documents.MIN_LEN, documents.MAX_LEN)
-        assert [s for _, s in sorted(got.get(r.doc_id, []))] == want

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.plans import documents, registry
 
 
-def test_segmentation_rules(spark):
-    # Text is made up for the test.
-    text = ('Mr. Smith went to Washington. He said "Stop. Now." Then he left (as J. R. Doe said. Really). '
-            'The end is here and it is a long sentence to pass the minimum length of one hundred characters at least.')
-    got = spark.createDataFrame([(text,)], "text string").select(documents.segment("text", 20, 512).alias("s")).first().s
-    assert got == ["Mr. Smith went to Washington.", 'He said "Stop. Now." Then he left (as J. R. Doe said. Really).',
-                   "The end is here and it is a long sentence to pass the minimum length of one hundred characters at least."]
+def _abbreviations(spark):
+    return spark.createDataFrame([("mr.",), ("dr.",)], "abbreviation string")
 
 
-def test_length_limits_are_exclusive(spark):
-    short = "A" * 30 + "."
-    frame = spark.createDataFrame([(f"{short} {short} {short} {short}",), ("",), (None,)], "text string")
-    got = [r.s for r in frame.select(documents.segment("text", 40, 70).alias("s")).collect()]
-    assert got[0] == [f"{short} {short}", f"{short} {short}"]
-    assert got[1] == [] and got[2] is None or got[2] == []
+# Texts are made up for the tests.
+@pytest.mark.parametrize("text, limits, expected", [
+    ('Mr. Smith went to Washington. He said "Stop. Now." Then he left (as J. R. Doe said. Really). The end is here.',
+     (10, 512), ["Mr. Smith went to Washington.", 'He said "Stop. Now." Then he left (as J. R. Doe said. Really).',
+                 "The end is here."]),
+    ("It rained. The river rose over its banks. Nobody came. The town was empty by noon.", (20, 512),
+     ["The river rose over its banks.", "The town was empty by noon."]),
+    ("One opens (a bracket here. The second one is fine. The third one is fine. The fourth is too.", (5, 50),
+     ["One opens (a bracket here.", "The second one is fine.", "The third one is fine.", "The fourth is too."]),
+    ("A quote \"opens here. It never ends.", (5, 512), ['A quote "opens here.', "It never ends."]),
+    (f"{'A' * 29}. {'B' * 30}. {'C' * 38}. {'D' * 39}.", (30, 40), [f"{'B' * 30}.", f"{'C' * 38}."]),
+    ("", (5, 50), []), (None, (5, 50), []),
+])
+def test_segmentation(spark, text, limits, expected):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = documents.segment_sentences(docs, _abbreviations(spark), *limits).orderBy("sent_pos").collect()
+    assert [r.sentence for r in got] == expected
 
 
 def test_story_records_pair_parses_by_position(spark):
     records = spark.createDataFrame(
         [(1, "First one is long enough. Second one is also long.", "wire", ["(S first)", "(S second)"])],
         "doc_id long, text string, source string, parsed_sents array<string>")
-    rows = documents.ingest_story_records(records, 10, 100).orderBy("sent_pos").collect()
+    rows = documents.ingest_story_records(records, _abbreviations(spark), 10, 100).orderBy("sent_pos").collect()
     assert [(r.sent_pos, r.parse) for r in rows] == [(1, "(S first)"), (2, "(S second)")]
 
 

@@ -52,3 +52,12 @@ def test_tracked_and_cleaned(payloads):
     assert clean == {1: "Vote in the #Election! Now", 3: "Caf 123 ok", 5: None}
     digits = {r.post_id: r.clean_text for r in posts.clean_post_text(good, strip_digits=True).collect()}
     assert digits[3] == "Caf ok"
+
+
+def test_payloads_are_valid_to_their_end(spark):
+    # Payloads are made up for the test; all but the first and the last two are broken on purpose.
+    payloads = ['{"text": "a"}', '{"text": "a"} junk', "{'text': 'a'}", '{"text": "a"}, {"text": "b"}', '["a"]', "5", "",
+                None, '{"text": "a"', '{"id": 5, "user": {"id": 1}}', ' {"text": null} ']
+    frame = spark.createDataFrame(list(enumerate(payloads)), "post_id int, payload string")
+    got = posts.check_payloads(frame).where("reject_reason IS NULL").collect()
+    assert sorted(r.post_id for r in got) == [0, 9, 10]
