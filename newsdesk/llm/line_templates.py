@@ -16,6 +16,35 @@ from newsdesk.sources.tables import read_table
 
 LEADING = 3
 FIELD = "<*>"
+#: Words in a phrase, phrases that stand for a document, and the one of them, by frequency, that names it.
+PHRASE, SAMPLED, NAMING = 4, 8, 4
+
+
+def document_hosts(lines: DataFrame) -> DataFrame:
+    """``(text_id, host)``: equal for copies of one document, edited ones included, and different for others.
+
+    A document is known by its own lines, those about as rare as its rarest
+    fifth; lines that recur in other documents are more frequent than that,
+    while in a copied document all lines are equally frequent. Of the phrases
+    with the least hashes in its own lines, the fourth most frequent is the
+    host: edited copies still share most phrases, and a few stock phrases
+    don't join different documents. Documents of one line have one host
+    together, as nothing but the line itself tells them apart.
+    """
+    held = lines.groupBy("text_id", "leaf").agg(F.first("phrases").alias("phrases"))
+    seen = held.groupBy("leaf").agg(F.count("*").alias("seen"))
+    rare = F.get(F.sort_array("lines.seen"), F.floor((F.size("lines") - 1) / 5).cast("int"))
+    own = F.filter("lines", lambda x: x["seen"] <= 2 * F.col("rare"))
+    sampled = (held.join(seen, "leaf").groupBy("text_id").agg(F.collect_list(F.struct("seen", "phrases")).alias("lines"))
+               .withColumn("rare", rare)
+               .select("text_id", (F.size("lines") == 1).alias("single"), F.explode(F.slice(F.sort_array(F.array_distinct(
+                   F.flatten(F.transform(own, lambda x: x["phrases"])))), 1, SAMPLED)).alias("phrase")))
+    sampled = materialize(sampled, "line-phrases")
+    common = sampled.groupBy("phrase").agg(F.count("*").alias("documents"))
+    ranked = F.sort_array(F.collect_list(F.struct("documents", "phrase")), asc=False)
+    return (sampled.join(common, "phrase").groupBy("text_id").agg(F.first("single").alias("single"), ranked.alias("ranked"))
+            .select("text_id", F.when(F.col("single"), F.lit(0)).otherwise(
+                F.get("ranked", F.least(F.size("ranked"), F.lit(NAMING)) - 1)["phrase"]).alias("host")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: int = 2,
@@ -25,9 +54,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
     Digits are a variable field anywhere. A template needs ``fixed_share`` of
     its tokens fixed, and lines of fewer than ``min_tokens`` tokens stay.
     Copies of one document repeat all its lines, but aren't different
-    documents: to each of its lines, a document is known by the least hash of
-    its other lines, which edited copies mostly share, and at least
-    ``host_share`` of a template's documents must differ in it. So copies keep their text for the
+    documents: see ``document_hosts``. At least ``host_share`` of a template's
+    occurrences must differ in their host. So copies keep their text for the
     deduplication of whole documents.
 
     Returns every row with all its columns, ``text`` without the dropped
@@ -37,16 +65,16 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
     text = F.coalesce("text", F.lit(""))
     key = F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text))
     masked = F.regexp_replace(F.translate("line", "123456789", "0" * 9), "0+", FIELD)
-    lines = (docs.select(key.alias("key"), F.split(text, "\n").alias("lines"))
-             .withColumn("least", F.slice(F.array_sort(F.array_distinct(
-                 F.transform("lines", lambda x: F.xxhash64(x)))), 1, 2))
-             .select("key", "least", F.posexplode("lines").alias("at", "line"))
-             .select("key", "at", F.when(F.xxhash64("line") == F.col("least")[0], F.get("least", F.lit(1)))
-                     .otherwise(F.col("least")[0]).alias("host"), F.trim(masked).alias("line"))
+    phrases = F.transform("tokens", lambda t, i: F.xxhash64(t, *(F.get("tokens", i + k) for k in range(1, PHRASE))))
+    lines = (docs.select(key.alias("key"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+             .withColumn("line", F.trim(masked))
              .withColumn("tokens", F.split("line", r"\s+")).where(F.size("tokens") >= min_tokens)
-             .select("key", "at", F.coalesce("host", F.lit(0)).alias("host"), "line", F.xxhash64("line").alias("line_id"),
-                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf")))
+             .select("key", "text_id", "at", "line", F.xxhash64("line").alias("line_id"),
+                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
+                     F.slice(F.sort_array(phrases), 1, SAMPLED).alias("phrases")))
     lines = materialize(lines, "parsed-lines")
+    hosts = materialize(document_hosts(lines), "line-hosts")
+    lines = lines.drop("phrases").join(hosts, "text_id").drop("text_id")
 
     hosts = lines.select("leaf", "host").distinct()
     leaves = hosts.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")

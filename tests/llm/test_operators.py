@@ -119,6 +119,23 @@ def test_lines_that_recur_across_documents_go_but_copies_stay(spark):
     assert all(got[100 + i].text == copy for i in range(30)) and got[200].text is None
 
 
+def test_every_line_that_documents_share_goes(spark):
+    for seed in range(3):
+        rng = random.Random(seed)
+        shared = [invented(rng, 8) for _ in range(8)]
+        own = [[invented(rng, 9) for _ in range(6)] for _ in range(30)]
+        rows = [(i, "\n".join([*shared[:4], *lines, *shared[4:]]), "en", "s", "x") for i, lines in enumerate(own)]
+        article = [invented(rng, 60).split() for _ in range(3)]
+        for i in range(60):  # copies with a few edited words
+            edited = [list(line) for line in article]
+            for _ in range(3):
+                rng.choice(edited)[rng.randrange(60)] = invented(rng, 1)
+            rows.append((100 + i, "\n".join(map(" ".join, edited)), "en", "s", "x"))
+        got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+        assert all(got[i] == "\n".join(lines) for i, lines in enumerate(own))
+        assert all(got[r[0]] == r[1] for r in rows[30:])
+
+
 def test_archives_round_trip_with_revisits_in_both_versions(spark):
     def arc(version: bytes, pages: list[tuple[int, bytes]]) -> bytes:
         extra = b"200 - - 0 f.arc " if version == b"2" else b""
