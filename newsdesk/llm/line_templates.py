@@ -16,8 +16,8 @@ from newsdesk.sources.tables import read_table
 
 LEADING = 3
 FIELD = "<*>"
-#: Words in a phrase, phrases that stand for a document, and the one of them, by frequency, that names it.
-PHRASE, SAMPLED, NAMING = 4, 8, 4
+#: Words in a phrase, phrases that stand for a document, and how many of them may be stock phrases, and one more.
+PHRASE, SAMPLED, TELLING = 3, 12, 4
 
 
 def document_hosts(lines: DataFrame) -> DataFrame:
@@ -26,10 +26,11 @@ def document_hosts(lines: DataFrame) -> DataFrame:
     A document is known by its own lines, those about as rare as its rarest
     fifth; lines that recur in other documents are more frequent than that,
     while in a copied document all lines are equally frequent. Of the phrases
-    with the least hashes in its own lines, the fourth most frequent is the
-    host: edited copies still share most phrases, and a few stock phrases
-    don't join different documents. Documents of one line have one host
-    together, as nothing but the line itself tells them apart.
+    with the least hashes in its own lines, the most frequent is the host, as
+    edited copies still share most phrases. Up to three stock phrases, far more
+    frequent than the rest, are left out, so they don't join different documents.
+    Documents of one line have one host together, as nothing but the line
+    itself tells them apart.
     """
     held = lines.groupBy("text_id", "leaf").agg(F.first("phrases").alias("phrases"))
     seen = held.groupBy("leaf").agg(F.count("*").alias("seen"))
@@ -42,20 +43,22 @@ def document_hosts(lines: DataFrame) -> DataFrame:
     sampled = materialize(sampled, "line-phrases")
     common = sampled.groupBy("phrase").agg(F.count("*").alias("documents"))
     ranked = F.sort_array(F.collect_list(F.struct("documents", "phrase")), asc=False)
+    usual = F.get("ranked", F.least(F.size("ranked"), F.lit(TELLING)) - 1)["documents"]
     return (sampled.join(common, "phrase").groupBy("text_id").agg(F.first("single").alias("single"), ranked.alias("ranked"))
-            .select("text_id", F.when(F.col("single"), F.lit(0)).otherwise(
-                F.get("ranked", F.least(F.size("ranked"), F.lit(NAMING)) - 1)["phrase"]).alias("host")))
+            .withColumn("usual", usual)
+            .select("text_id", F.when(F.col("single"), F.lit(0)).otherwise(F.get(F.filter(
+                "ranked", lambda x: x["documents"] <= 4 * F.col("usual")), F.lit(0))["phrase"]).alias("host")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: int = 2,
-                         fixed_share: float = 0.6, host_share: float = 0.5) -> DataFrame:
+                         fixed_share: float = 0.6) -> DataFrame:
     """Remove lines of ``text`` whose template occurs in ``min_documents`` different documents or more.
 
     Digits are a variable field anywhere. A template needs ``fixed_share`` of
     its tokens fixed, and lines of fewer than ``min_tokens`` tokens stay.
     Copies of one document repeat all its lines, but aren't different
-    documents: see ``document_hosts``. At least ``host_share`` of a template's
-    occurrences must differ in their host. So copies keep their text for the
+    documents: a template counts once per host (see ``document_hosts``), however
+    many copies hold it and however often. So copies keep their text for the
     deduplication of whole documents.
 
     Returns every row with all its columns, ``text`` without the dropped
@@ -92,10 +95,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
                             .cast("decimal(38,0)")).alias("template"))
                  .where(F.col("share") >= fixed_share).drop("share"))
     templates = materialize(templates, "line-templates")
-    recurring = (lines.select("leaf", "line_id", "key", "host").join(templates, ["leaf", "line_id"])
-                 .groupBy("leaf", "template", "host").agg(F.count("*").alias("n"))
-                 .groupBy("leaf", "template").agg(F.count("*").alias("hosts"), F.sum("n").alias("n"))
-                 .where((F.col("hosts") >= min_documents) & (F.col("hosts") >= host_share * F.col("n"))))
+    recurring = (lines.select("leaf", "line_id", "host").distinct().join(templates, ["leaf", "line_id"])
+                 .groupBy("leaf", "template").agg(F.countDistinct("host").alias("hosts"))
+                 .where(F.col("hosts") >= min_documents))
     dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line_id")
     places = materialize(lines.join(dropped, ["leaf", "line_id"], "left_semi")
                          .groupBy("key").agg(F.collect_set("at").alias("places")), "line-places")

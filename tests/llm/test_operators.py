@@ -136,6 +136,18 @@ def test_every_line_that_documents_share_goes(spark):
         assert all(got[r[0]] == r[1] for r in rows[30:])
 
 
+def test_lines_count_once_per_document_and_group_of_copies(spark):
+    rng = random.Random(5)
+    banner, licence = invented(rng, 8), invented(rng, 8)
+    own = [[invented(rng, 9) for _ in range(4)] for _ in range(20)]
+    rows = [(i, "\n".join([banner, a, banner, b, banner, c, licence, d]), "en", "s", "x") for i, (a, b, c, d) in enumerate(own)]
+    article = [invented(rng, 9) for _ in range(4)]
+    rows += [(100 + i, "\n".join([*article, licence]), "en", "s", "x") for i in range(90)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] == "\n".join(lines) for i, lines in enumerate(own))
+    assert all(got[100 + i] == "\n".join(article) for i in range(90))
+
+
 def test_archives_round_trip_with_revisits_in_both_versions(spark):
     def arc(version: bytes, pages: list[tuple[int, bytes]]) -> bytes:
         extra = b"200 - - 0 f.arc " if version == b"2" else b""
