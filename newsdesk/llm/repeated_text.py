@@ -6,7 +6,8 @@ the same place. Anchors that occur once rule out their windows, which is most
 of the text. Where an anchor recurs with the same text all around it, its
 windows recur as well. What is left are the edges of repeated passages: their
 texts are gathered by anchor and their suffixes sorted, and a suffix that
-shares 400 bytes with its neighbour is a repeated window.
+shares 400 bytes with its neighbour is a repeated window. Where an anchor has
+too many surroundings for that, each of its windows is counted by its digest.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from newsdesk.llm.suffix_sort import Suffixes
 from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
-SORTED_PIECES, CROWDED, NEXT_BYTES = 4_000, 1_000, 8
+SORTED_PIECES, CROWDED = 4_000, 1_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,9 +110,10 @@ def cut_repeated_text(docs: DataFrame, window: int = 400, id_column: str = "doc_
     than the window lose nothing. Rows that repeat an id and text are
     occurrences of their own, so a long text that two rows hold goes from both.
 
-    An anchor with more than a thousand different surroundings is split into
-    groups that also share the bytes next to it, so the edges of a passage
-    that a large part of all documents quotes don't meet in one task.
+    The surroundings of an anchor meet in one task only if there are a thousand
+    at most. The windows of any other anchor are counted one by one, by a
+    128-bit digest of their bytes, so a passage that a large part of all
+    documents quotes is dealt over all tasks.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -151,20 +153,22 @@ def cut_repeated_text(docs: DataFrame, window: int = 400, id_column: str = "doc_
             for doc_id, row_key, text, found in batch[["doc_id", "row_key", "text", "spots"]].itertuples(index=False):
                 data = text.encode()
                 for spot in found:
-                    place, end = spot["place"], spot["place"] + window // 2
-                    left = min(place, reach)
-                    piece = data[place - left:place + window]
-                    parts = [(0, reach, b"")]
-                    if spot["kinds"] > CROWDED:  # equal windows of each part share the bytes in its key
-                        near = NEXT_BYTES
-                        parts = [(0, near - 1, data[end:end + near]), (reach - near + 1, reach, data[place - near:place]),
-                                 (near, reach - near, data[place - near:place] + data[end:end + near])]
-                    for low, high, key in parts:
-                        group = int.from_bytes(hashlib.blake2b(b"%d %d " % (spot["anchor"], low) + key, digest_size=8).digest(),
-                                               "little", signed=True)
-                        out.append((doc_id, row_key, group, place, left, low, high, piece))
+                    if spot["kinds"] <= CROWDED:
+                        place = spot["place"]
+                        left = min(place, reach)
+                        out.append((doc_id, row_key, spot["anchor"], place, left, 0, reach, data[place - left:place + window]))
             yield pd.DataFrame(out, columns=["doc_id", "row_key", "group", "place", "left", "low", "high", "text"])
 
+    def crowded_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, row_key, text, found in batch[["doc_id", "row_key", "text", "spots"]].itertuples(index=False):
+                data = text.encode()
+                starts = [at for spot in found if spot["kinds"] > CROWDED for at in range(spot["low"], spot["high"] + 1)]
+                if starts:
+                    yield pd.DataFrame({"doc_id": pd.Series([doc_id] * len(starts), dtype=batch["doc_id"].dtype),
+                                        "row_key": row_key, "low": starts, "high": starts,
+                                        "digest": [hashlib.blake2b(data[at:at + window], digest_size=16).digest() for at in starts]})
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for batch in batches:
@@ -180,11 +184,16 @@ def cut_repeated_text(docs: DataFrame, window: int = 400, id_column: str = "doc_
         if waiting is not None and len(waiting):
             yield repeated_offsets(waiting, window)
 
-    pieces = held.where("spots IS NOT NULL").mapInPandas(
+    spotted = held.where("spots IS NOT NULL")
+    pieces = spotted.mapInPandas(
         cut_pieces, f"doc_id {kind}, row_key long, group long, place int, left int, low int, high int, text binary")
     edges = pieces.repartition("group").sortWithinPartitions("group").mapInPandas(
         compare, f"doc_id {kind}, row_key long, low int, high int")
-    runs = spots.where("n > 1").select("doc_id", "row_key", "low", "high").unionAll(edges)
+    crowded = spotted.where(F.exists("spots", lambda x: x["kinds"] > CROWDED)).mapInPandas(
+        crowded_windows, f"doc_id {kind}, row_key long, low int, high int, digest binary")
+    equal = crowded.groupBy("digest").count().where("count > 1").select("digest")
+    runs = (spots.where("n > 1").select("doc_id", "row_key", "low", "high").unionAll(edges)
+            .unionAll(crowded.join(equal, "digest", "left_semi").drop("digest")))
     runs = materialize(runs.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("low", "high")).alias("runs")),
                        "repeated-runs")
 

@@ -67,7 +67,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: got[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
 
 
-def test_repeated_passages_are_cut_everywhere(docs):
+@pytest.mark.parametrize("crowded", [1000, 3])
+def test_repeated_passages_are_cut_everywhere(docs, monkeypatch, crowded):
+    compare = repeated_text.repeated_offsets
+
+    def compare_few(pieces, window):
+        assert pieces.groupby("group").size().max() <= crowded
+        return compare(pieces, window)
+
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_text, "repeated_offsets", compare_few)
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen: dict[bytes, int] = {}
     for _, t in rows:
