@@ -210,6 +210,30 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(got[i] <= want[i] for i in range(601)) and all(got[i] == 0 for i in range(601, 605))
 
 
+def test_beams_widen_when_only_small_groups_are_missed():
+    rng = np.random.default_rng(1)
+    cluster = rng.normal(size=32) + rng.normal(size=(400, 32)) * 0.05
+    pairs = np.repeat(rng.normal(size=(100, 32)), 2, axis=0) + rng.normal(size=(200, 32)) * 0.05
+    exact = np.concatenate([cluster, pairs])
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+
+    class MissesPairs:
+        """Finds all but the pairs, unless its beam is wide."""
+
+        def search(self, queries, width):
+            near = queries @ exact.T
+            if width <= similar_vectors.FIRST_BEAM:
+                near[:, 400:][near[:, 400:] < 0.99999] = -1
+            nodes = np.argsort(-near, axis=1)[:, :width]
+            return nodes, np.take_along_axis(near, nodes, axis=1)
+
+        def spread_from(self, queries, rows, nodes, least):
+            return np.nonzero(queries @ exact.T >= least)
+
+    q, n = similar_vectors.links_in(MissesPairs(), exact, exact, 0.9)
+    assert len(q) == (exact @ exact.T >= 0.9).sum()
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], DOCS)
     for frame in (exact.exact_duplicates(docs), minhash.near_duplicates(docs), repeated_text.cut_repeated_text(docs),
