@@ -39,18 +39,19 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors_of(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all windows: text number, anchor hash, hash of its surroundings, place, first and last window.
+    """Anchors of all windows: text number, anchor hash, digest of its surroundings, place, first and last window.
 
     Places are counted from the start of the text. An anchor stands for the
     run of windows in which it is the least.
     """
     size = window // 2
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     starts = ends - [len(t) for t in texts]
     inside = np.concatenate([np.arange(s, e - window + 1) for s, e in zip(starts, ends)])
     if not len(inside):
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, object if i == 2 else np.int64) for i in range(6))
     hashes = PrefixHashes(data)
     at = np.arange(len(data) - size + 1)
     grams = hashes.of(at, at + size)
@@ -63,9 +64,10 @@ def anchors_of(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     place, text = place[new], text[new]
     left = np.maximum(starts[text], place - (window - size))
     right = np.minimum(ends[text], place + window)
-    around = mix(hashes.of(left, right) + mix((place - left).astype(np.uint64) * np.uint64(window + 1) + (right - place).astype(np.uint64)))
+    around = np.array([hashlib.blake2b(b"%d " % (p - a) + joined[a:b], digest_size=16).digest()
+                       for p, a, b in zip(place.tolist(), left.tolist(), right.tolist())], object)
     base = starts[text]
-    return text, grams[place].view(np.int64), around.view(np.int64), place - base, inside[new] - base, inside[last] - base
+    return text, grams[place].view(np.int64), around, place - base, inside[new] - base, inside[last] - base
 
 
 def repeated_offsets(pieces: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -128,7 +130,7 @@ def cut_repeated_text(docs: DataFrame, window: int = 400, id_column: str = "doc_
                                    | dict(zip(("anchor", "around", "place", "low", "high"), columns)))
 
     spots = materialize(texts.mapInPandas(
-        find_anchors, f"doc_id {kind}, row_key long, anchor long, around long, place int, low int, high int"), "anchors")
+        find_anchors, f"doc_id {kind}, row_key long, anchor long, around binary, place int, low int, high int"), "anchors")
     again = materialize(spots.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     spots = materialize(spots.join(again, "anchor"), "anchor-places")
     kinds = spots.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row_key", "place")).alias("one"))

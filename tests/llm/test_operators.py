@@ -94,6 +94,13 @@ def test_repeated_passages_are_cut_everywhere(docs, monkeypatch, crowded):
     assert sum(n for _, _, n, _ in got) > 5000
 
 
+def test_surroundings_differ_even_if_hashes_collide(monkeypatch):
+    monkeypatch.setattr(repeated_text, "mix", lambda values: values * np.uint64(0))
+    rng = random.Random(6)
+    texts = [invented(rng, 150).encode()[:400] for _ in range(2)]
+    assert len(set(repeated_text.anchors_of(texts, 400)[2])) == 2
+
+
 def test_tokens_are_those_of_the_public_library():
     ranks = byte_pairs.default_ranks()
     own = byte_pairs.BytePairs(ranks)
