@@ -6,6 +6,9 @@ and the two tokens that end there are linked. As linked tokens end together,
 the shorter is a suffix of the longer. So the pairs that can ever be linked
 follow from the two vocabularies alone, and their number is below the
 vocabularies' total length in bytes, whatever the corpus.
+
+No token of either reaches over the start of a word, so words are aligned one
+by one, and each distinct word once for many texts.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate, count
+from functools import lru_cache
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pandas as pd
@@ -31,6 +35,9 @@ from newsdesk.sources.tables import read_table
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: The fast encoder's split pattern runs out of stack on very long white space.
 LONG_SPACE = re.compile(r"\s{1000}")
+#: A single space between other characters, where a new token starts in both vocabularies.
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
+KEPT_WORDS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,9 +72,13 @@ class Aligner:
         for number in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(number)
             byte = BYTE_PIECE.fullmatch(piece)
+            if "▁" in piece.lstrip("▁"):
+                raise ValueError(f"piece {piece!r} reaches over the start of a word")
             self.bytes_b.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
         self.lengths_a, self.lengths_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
         self.names_a, self.names_b = list(map(str, range(len(self.bytes_a)))), list(map(str, range(len(self.bytes_b))))
+        self.known_pairs = self.pairs()
+        self.words: dict[str, tuple[int, int, str, bytes]] = {}
 
     def pairs(self) -> np.ndarray:
         """All pairs that can be linked, as sorted ``a << 32 | b``."""
@@ -97,21 +108,45 @@ class Aligner:
                     and b"".join(map(self.bytes_b.__getitem__, b)) == data)
             yield (a, b) if same else ([], [])
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray]:
-        """The groups as ``a1,a2|b1;a3|b2,b3`` and the linked pairs as ``a << 32 | b``."""
-        last_a = dict(zip(accumulate(map(self.lengths_a.__getitem__, a)), count(1)))
-        last_b = dict(zip(accumulate(map(self.lengths_b.__getitem__, b)), count(1)))
-        shared = [end for end in last_a if end in last_b]  # in order, as ends are added in order
-        to_a, to_b = list(map(last_a.__getitem__, shared)), list(map(last_b.__getitem__, shared))
-        names_a, names_b = list(map(self.names_a.__getitem__, a)), list(map(self.names_b.__getitem__, b))
-        groups, i, j = [], 0, 0
-        for m, n in zip(to_a, to_b):
-            left = names_a[i] if m == i + 1 else ",".join(names_a[i:m])
-            right = names_b[j] if n == j + 1 else ",".join(names_b[j:n])
+    def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
+        """The groups as ``a1,a2|b1;a3|b2,b3``, and the linked pairs as ``a << 32 | b``."""
+        last_a = dict(zip(accumulate(map(self.lengths_a.__getitem__, a)), count()))
+        last_b = dict(zip(accumulate(map(self.lengths_b.__getitem__, b)), count()))
+        names_a, names_b = self.names_a, self.names_b
+        groups, links, i, j = [], [], 0, 0
+        for end in sorted(last_a.keys() & last_b.keys()):
+            m, n = last_a[end], last_b[end]
+            left = names_a[a[m]] if m == i else ",".join([names_a[t] for t in a[i:m + 1]])
+            right = names_b[b[n]] if n == j else ",".join([names_b[t] for t in b[j:n + 1]])
             groups.append(f"{left}|{right}")
-            i, j = m, n
-        ends_a, ends_b = (np.array(ids, np.int64)[np.array(to, np.int64) - 1] for ids, to in ((a, to_a), (b, to_b)))
-        return ";".join(groups), ends_a << 32 | ends_b
+            links.append(a[m] << 32 | b[n])
+            i, j = m + 1, n + 1
+        return ";".join(groups), links
+
+    def learn(self, words: list[str]) -> None:
+        """Keep sizes, groups and links of new words, the links as packed places in ``known_pairs``."""
+        coded = list(self.encode(words))
+        aligned = [self.align(a, b) for a, b in coded]
+        places = np.searchsorted(self.known_pairs, list(chain.from_iterable(links for _, links in aligned)))
+        packed, at = places.astype("<i4").tobytes(), 0
+        for word, (a, b), (groups, links) in zip(words, coded, aligned):
+            self.words[word] = len(a), len(b), groups, packed[at:(at := at + 4 * len(links))]
+
+    def align_texts(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
+        """Sizes, groups and links of whole texts; without tokens if either tokenizer changes a part of the text."""
+        cut = [WORD_START.split(text) for text in texts]
+        self.learn(list(set(chain.from_iterable(cut)).difference(self.words)))
+        for text, parts in zip(texts, cut):
+            sizes_a, sizes_b, groups, links = zip(*map(self.words.__getitem__, parts))
+            yield (sum(sizes_a), sum(sizes_b), ";".join(groups), b"".join(links)) if text and all(sizes_a) else (0, 0, "", b"")
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+
+
+@lru_cache(maxsize=1)
+def aligner_of(byte_level: str, pieces: bytes) -> Aligner:
+    """The aligner for two vocabularies, kept with its words for a worker's next task."""
+    return Aligner(byte_level, pieces)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
@@ -119,23 +154,19 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
 
     ``groups`` lists the aligned tokens as text. ``links`` packs, as
     little-endian 32-bit integers, each linked pair's place in
-    ``Aligner.pairs()``. Texts that are null or empty, or that one of the
+    ``Aligner.known_pairs``. Texts that are null or empty, or that one of the
     tokenizers changes, have no tokens: zeros and empty values. Repeated rows
     are treated alike; other columns are ignored.
     """
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_level, pieces)
-        known = aligner.pairs()
+        aligner = aligner_of(byte_level, pieces)
         for batch in batches:
             texts = batch["text"].tolist()
             for first, run in chunks(map(str.encode, texts)):
-                rows = []
-                for a, b in aligner.encode(texts[first:first + len(run)]):
-                    groups, links = aligner.align(a, b) if a else ("", np.zeros(0, np.int64))
-                    rows.append((len(a), len(b), len(links), groups,
-                                 np.searchsorted(known, links).astype("<i4").tobytes()))
-                out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "links"])
-                out.insert(0, "doc_id", batch["doc_id"].iloc[first:first + len(run)].array)
+                out = pd.DataFrame(aligner.align_texts(texts[first:first + len(run)]),
+                                   columns=["n_a", "n_b", "groups", "links"])
+                out["n_groups"] = out["links"].map(len) // 4
+                out["doc_id"] = batch["doc_id"].iloc[first:first + len(run)].array
                 yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -187,7 +218,7 @@ def token_alignment(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFram
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = materialize(align_tokens(docs, byte_level, pieces).withColumn("groups_sha256", digest).drop("groups"),
                           "token-links")
-    return score_links(aligned, Aligner(byte_level, pieces).pairs()).select(
+    return score_links(aligned, aligner_of(byte_level, pieces).known_pairs).select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
 
 
