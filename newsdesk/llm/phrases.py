@@ -24,7 +24,7 @@ from newsdesk.sources.tables import read_table
 
 LONGEST = 4
 #: Phrases in one trie, bytes of text looked at together, and sightings held before they are counted.
-TRIE_PHRASES, TEXT_BYTES, HELD = 500_000, 2_000_000, 4_000_000
+TRIE_PHRASES, TEXT_BYTES, HELD = 500_000, 1_000_000, 2_000_000
 #: Bytes that end a piece of text, and bytes between words.
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 GAPS = BREAKS | np.isin(np.arange(256), [0x20, 0x09])
@@ -69,10 +69,12 @@ def summed(phrases: np.ndarray, following: np.ndarray) -> pd.DataFrame:
                          "n": np.diff(np.append(first, len(order)))})
 
 
-def follow(texts: DataFrame, candidates: pd.DataFrame, go_on: bool) -> DataFrame:
+def follow(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """``(id, following, lang, n)``: counts of the candidates per language, and of the words that follow them."""
-    phrases = np.array(candidates["words"].tolist(), np.int64).reshape(len(candidates), -1)
-    table = texts.sparkSession.sparkContext.broadcast((PhraseTrie(phrases), candidates["id"].to_numpy(np.int64)))
+    rows = candidates.select("id", *(F.get("words", F.lit(i)).alias(f"word{i}") for i in range(length))).toPandas()
+    rows = rows.to_numpy(np.int64)
+    table = texts.sparkSession.sparkContext.broadcast((PhraseTrie(rows[:, 1:]), rows[:, 0]))
+    go_on = length < LONGEST
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, ids = table.value
@@ -119,7 +121,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
         tries = max(1, ceil(candidates.count() / TRIE_PHRASES))
         found = None
         for part in range(tries):
-            one = follow(texts, candidates.where(F.pmod("id", F.lit(tries)) == part).toPandas(), length < LONGEST)
+            one = follow(texts, candidates.where(F.pmod("id", F.lit(tries)) == part), length)
             found = one if found is None else found.unionAll(one)
         found = materialize(found.groupBy("id", "following", "lang").agg(F.sum("n").alias("n"))
                             .where(F.col("n") >= least), "phrase-counts").join(candidates, "id")

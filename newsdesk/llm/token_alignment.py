@@ -37,7 +37,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 LONG_SPACE = re.compile(r"\s{1000}")
 #: A single space between other characters, where a new token starts in both vocabularies.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-KEPT_WORDS = 500_000
+KEPT_WORDS = 350_000
 
 
 def byte_letters() -> dict[str, int]:
