@@ -113,17 +113,18 @@ def tag_actor_mentions(parsed: DataFrame, actors: DataFrame, agents: DataFrame)
 
     Returns ``doc_id, sent_pos, np_id, start, n_tokens, phrase, kind, code,
     affix``; ``code`` is the actor's code on the story date, or the role.
-    A hit that spans two noun phrases is not kept.
+    A hit has to lie within one noun phrase; one that spans two gives way to
+    a shorter one that doesn't.
     """
     lexicon = actor_and_agent_lexicon(actors, agents)
     hits = match_all(parsed, KEYS, "tokens", lexicon, lexicon_cols=["kind", "role", "affix"])
-    kept = leftmost_longest(hits, KEYS, rank=[F.asc("kind"), F.asc("phrase")])
     owners = parsed.select(*KEYS, "story_date", "token_np")
-    placed = (kept.join(owners, KEYS)
+    within = (hits.join(owners, KEYS)
               .withColumn("np_id", F.try_element_at("token_np", F.col("start")))
               .where(F.col("np_id").isNotNull()
                      & (F.col("np_id") == F.try_element_at("token_np", F.col("start") + F.col("n_tokens") - 1)))
               .drop("token_np"))
+    placed = leftmost_longest(within, KEYS, rank=[F.asc("kind"), F.asc("phrase")])
     actor_hits = placed.where(F.col("kind") == "actor")
     coded = codes_at_date(actor_hits.select(*KEYS, "start", "phrase", "story_date"), actors, [*KEYS, "start"])
     actor_rows = actor_hits.join(coded.select(*KEYS, "start", "code"), [*KEYS, "start"], "left")
@@ -149,6 +150,28 @@ def compose_code(actor: Column, roles: Column) -> Column:
         lambda acc, r: F.when(F.instr(acc, r["code"]) > 0, acc).otherwise(F.concat(r["code"], acc)))
 
 
+def phrase_codes(phrase: Column) -> Column:
+    """The codes of one noun phrase from its ``own`` mentions and the codes of the phrases inside it, nearest first."""
+    nested = F.concat(phrase["parts"], phrase["further"])
+    with_actor = F.filter(F.transform(nested, lambda codes: F.filter(codes, lambda c: ~c.contains(NO_ACTOR))),
+                          lambda codes: F.size(codes) > 0)
+    actors = (F.when(F.size(phrase["own"]["actors"]) > 0, phrase["own"]["actors"])
+              .otherwise(F.coalesce(F.try_element_at(with_actor, F.lit(1)), F.array(F.lit(None).cast("string")))))
+    open_role = F.try_element_at(F.filter(F.flatten(nested), lambda c: c.contains(NO_ACTOR)), F.lit(1))
+
+    def complete(p: Column) -> Column:
+        role = F.replace(p["open_role"], F.lit(NO_ACTOR), F.lit(""))
+        joined = F.when(p["actor"].contains(role), p["actor"]).otherwise(
+            F.replace(p["open_role"], F.lit(NO_ACTOR), p["actor"]))
+        return F.coalesce(F.when(p["open_role"].isNull(), p["actor"]).otherwise(joined), p["open_role"])
+
+    codes = F.transform(actors, lambda actor: F.when(
+        F.size(phrase["own"]["roles"]) > 0, compose_code(actor, phrase["own"]["roles"])).otherwise(
+        let(F.struct(actor.alias("actor"), open_role.alias("open_role")), complete)))
+    return F.when(phrase["own"].isNull() & phrase["compound"], F.flatten(phrase["parts"])).otherwise(
+        F.array_distinct(F.array_compact(codes)))
+
+
 def own_codes(mentions: DataFrame) -> DataFrame:
     """Per sentence: ``own``, a map from noun phrase to its actor codes, in order, and its roles."""
     per_np = mentions.groupBy(*KEYS, "np_id").agg(
@@ -166,12 +189,12 @@ def own_codes(mentions: DataFrame) -> DataFrame:
 def noun_phrase_codes(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
     """Add ``np_codes``: a map from every noun phrase of the sentence to its actor codes.
 
-    A phrase's own mentions win (each of its actors with the roles, or roles with
-    the actor of a prepositional phrase inside it, or roles alone). Without own
-    mentions, a compound (``X and Y``) takes all its parts' codes, and
-    another phrase takes its first part's code, completed by the actor of a
-    prepositional phrase when that part has roles only. Phrases are solved
-    deepest first inside the row.
+    Actor and role are each taken from the nearest level that has one: the
+    phrase's own mentions, then the noun phrases inside it, those of its
+    prepositional phrases, and the objects of its verb phrases ("Norland's
+    minister", "the minister of Norland"). A role that has found its actor
+    stays with it. A compound (``X and Y``) without own mentions takes all its
+    parts' codes. Phrases are solved deepest first inside the row.
     """
     with_own = parsed.join(own_codes(mentions), KEYS, "left").withColumn(
         "own", F.coalesce("own", F.create_map().cast("map<int,struct<actors:array<string>,roles:array<struct<code:string,affix:string>>>>")))
@@ -182,25 +205,18 @@ def noun_phrase_codes(parsed: DataFrame, mentions: DataFrame) -> DataFrame:
     empty = F.create_map().cast("map<int,array<string>>")
 
     def codes_for(acc: Column, np_id: Column) -> Column:
-        own = F.try_element_at(F.col("own"), np_id)
-        kid_codes = F.flatten(F.transform(child_ids(np_id, lambda c: c["label"] == "NP"),
-                                          lambda k: F.coalesce(F.try_element_at(acc, k), F.array().cast("array<string>"))))
-        pp_nps = F.transform(children(np_id, lambda c: c["label"] == "PP"),
-                             lambda p: first_child(p["node_id"], lambda c: c["label"] == "NP")["node_id"])
-        pp_codes = F.flatten(F.transform(pp_nps, lambda k: F.coalesce(F.try_element_at(acc, k),
-                                                                        F.array().cast("array<string>"))))
-        pp_actor = F.try_element_at(F.filter(pp_codes, lambda c: ~c.startswith(NO_ACTOR)), F.lit(1))
-        has_cc = F.size(children(np_id, lambda c: c["label"] == "CC")) > 0
-        first = F.try_element_at(kid_codes, F.lit(1))
-        completed = F.when(first.startswith(NO_ACTOR) & pp_actor.isNotNull(),
-                           F.concat(pp_actor, F.substring(first, 4, 1 << 20))).otherwise(first)
-        return (F.when(own.isNotNull(),
-                       F.array_distinct(F.transform(
-                           F.when(F.size(own["actors"]) > 0, own["actors"]).otherwise(F.array(pp_actor)),
-                           lambda actor: compose_code(actor, own["roles"]))))
-                .when(has_cc, kid_codes)
-                .when(first.isNotNull(), F.array(completed))
-                .otherwise(F.array().cast("array<string>")))
+        def codes_in(label: str) -> Column:
+            inner = F.transform(children(np_id, lambda c: c["label"] == label),
+                                lambda p: first_child(p["node_id"], lambda c: c["label"] == "NP")["node_id"])
+            return codes_of(inner)
+
+        def codes_of(ids: Column) -> Column:
+            return F.transform(ids, lambda i: F.coalesce(F.try_element_at(acc, i), F.array().cast("array<string>")))
+
+        return let(F.struct(F.try_element_at(F.col("own"), np_id).alias("own"),
+                            codes_of(child_ids(np_id, lambda c: c["label"] == "NP")).alias("parts"),
+                            F.concat(codes_in("PP"), codes_in("VP")).alias("further"),
+                            (F.size(children(np_id, lambda c: c["label"] == "CC")) > 0).alias("compound")), phrase_codes)
 
     solved = F.aggregate(deepest_first, empty,
                          lambda acc, np_id: F.map_concat(acc, F.create_map(np_id, codes_for(acc, np_id))))
@@ -261,6 +277,10 @@ def _clause_fields(n: Column, up: Column) -> Column:
     subject = F.when(label_of(s).isin(CLAUSE_LABELS),
                      first_child(s, lambda c: (c["label"] == "NP") & (c["last_token"] < top_start))["node_id"])
     up1 = parent_of(s)
+    # "Norland, which attacked ...": the subject is the noun phrase that the relative clause belongs to.
+    relative = (label_of(up1) == "SBAR") & first_child(up1, lambda c: c["label"] == "WHNP").isNotNull()
+    antecedent = first_child(parent_of(up1), lambda c: (c["label"] == "NP") & (c["last_token"] < top_start))["node_id"]
+    subject = F.coalesce(subject, F.when(relative & (label_of(parent_of(up1)) == "NP"), antecedent))
     enclosing = (F.when(label_of(up1) == "VP", up1)
                  .when((label_of(up1) == "SBAR") & (label_of(parent_of(up1)) == "VP"), parent_of(up1)))
     obj = first_child(c_id, lambda c: c["label"] == "NP")

@@ -125,6 +125,32 @@ CASES = {
     "cooperation in a flat phrase": ("Norland and Sudia consulted .",
         "(ROOT (S (NP (NNP Norland) (CC and) (NNP Sudia)) (VP (VBD consulted)) (. .)))",
         {("NRL", "SUD", "040"), ("SUD", "NRL", "040")}),
+    "actor in a nested phrase": ("Norland 's minister attacked Sudia .",
+        "(ROOT (S (NP (NP (NNP Norland) (POS 's)) (NN minister)) (VP (VBD attacked) (NP (NNP Sudia))) (. .)))",
+        {("NRLGOV", "SUD", "190")}),
+    "role in a nested phrase": ("Norland , the rebels , attacked Sudia .",
+        "(ROOT (S (NP (NP (NNP Norland)) (, ,) (NP (DT the) (NNS rebels)) (, ,)) (VP (VBD attacked) "
+        "(NP (NNP Sudia))) (. .)))",
+        {("NRLREB", "SUD", "190")}),
+    "role of two actors": ("The ministers of Norland and Sudia aided Vestia .",
+        "(ROOT (S (NP (NP (DT The) (NNS ministers)) (PP (IN of) (NP (NP (NNP Norland)) (CC and) (NP (NNP Sudia))))) "
+        "(VP (VBD aided) (NP (NNP Vestia))) (. .)))",
+        {("NRLGOV", "VES", "070"), ("SUDGOV", "VES", "070")}),
+    "role that has its actor": ("Norland 's talks with Sudia rebels aided Vestia .",
+        "(ROOT (S (NP (NP (NP (NNP Norland) (POS 's)) (NNS talks)) (PP (IN with) (NP (NNP Sudia) (NNS rebels)))) "
+        "(VP (VBD aided) (NP (NNP Vestia))) (. .)))",
+        {("NRL", "VES", "070")}),
+    "actor in a verb phrase": ("Rebels fighting Sudia attacked Vestia .",
+        "(ROOT (S (NP (NP (NNS Rebels)) (VP (VBG fighting) (NP (NNP Sudia)))) (VP (VBD attacked) "
+        "(NP (NNP Vestia))) (. .)))",
+        {("SUDREB", "VES", "190")}),
+    "relative clause": ("Norland , which attacked Sudia , aided Vestia .",
+        "(ROOT (S (NP (NP (NNP Norland)) (, ,) (SBAR (WHNP (WDT which)) (S (VP (VBD attacked) (NP (NNP Sudia))))) "
+        "(, ,)) (VP (VBD aided) (NP (NNP Vestia))) (. .)))",
+        {("NRL", "SUD", "190"), ("NRL", "VES", "070")}),
+    "longest match within one phrase": ("Norland Trade Council aided Sudia .",
+        "(ROOT (S (NP (NP (NNP Norland)) (NP (NNP Trade) (NNP Council))) (VP (VBD aided) (NP (NNP Sudia))) (. .)))",
+        {("NRL", "SUD", "070")}),
     "discarded": ("Norland attacked Sudia at the chess final .",
                   "(ROOT (S (NP (NNP Norland)) (VP (VBD attacked) (NP (NNP Sudia)) (PP (IN at) (NP (DT the) "
                   "(NN chess) (NN final)))) (. .)))",
