@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.functions.parse_trees import let
+from newsdesk.functions.text import fold_whitespace
+from newsdesk.session import run_folder
 from newsdesk.sources.tables import read_table, spread
+from newsdesk.sources.xml_feeds import read_sentence_xml, write_story_xml
 
 MIN_LEN = 100
 MAX_LEN = 512
@@ -94,9 +97,30 @@ def ingest_story_records(records: DataFrame, abbreviations: DataFrame, min_len:
                     F.try_element_at("_parses", F.col("p") + 1).alias("parse")))
 
 
+def ingest_story_xml(stories: DataFrame, abbreviations: DataFrame, min_len: int = MIN_LEN,
+                     max_len: int = MAX_LEN) -> DataFrame:
+    """``(story_id, sent_pos, date, source, sentence)`` from ``(id, date, source, text)`` elements of news files.
+
+    Elements with whole stories are cut into sentences. Line breaks come from
+    the file's layout, so each run of white space counts as one space.
+    """
+    flat = stories.withColumn("text", fold_whitespace("text"))
+    return (_segmented(flat, abbreviations, min_len, max_len)
+            .select(F.col("id").alias("story_id"), "date", "source", F.posexplode("_sentences").alias("p", "sentence"))
+            .select("story_id", (F.col("p") + 1).cast("int").alias("sent_pos"), "date", "source", "sentence"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def ingest_story_xml_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export ``documents`` as story files, and read their sentences back from them."""
+    folder = run_folder(spark, "story-xml")
+    docs = read_table(spark, tables_dir, "documents").where("text IS NOT NULL")
+    write_story_xml(spread(docs.select(F.col("doc_id").alias("id"), F.lit("20240101").alias("date"), "source", "text")), folder)
+    return ingest_story_xml(read_sentence_xml(spark, folder), read_table(spark, tables_dir, "abbreviations"))
+
+
 def segment_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_sentences(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")),
                              read_table(spark, tables_dir, "abbreviations"))

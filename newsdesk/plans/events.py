@@ -939,6 +939,23 @@ def event_counts_by_month(story_events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("doc_id").alias("n_stories")))
 
 
+def daily_events(events: DataFrame) -> DataFrame:
+    """Equal events of a day, merged over the stories that report them.
+
+    Counts stories and their outlets; an outlet is the part of a story's id
+    before the first underscore, or the whole id without one. A story counts
+    once, however many of its sentences report the event.
+    """
+    outlet = F.substring_index("doc_id", "_", 1)
+    return events.groupBy("story_date", "source", "target", "code").agg(
+        F.countDistinct("doc_id").alias("n_stories"), F.countDistinct(outlet).alias("n_outlets"),
+        F.min("doc_id").alias("first_doc_id"))
+
+
+def daily_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_events(coding_run(spark, tables_dir)["events"])
+
+
 def event_counts_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_counts_by_month(_story_events(coding_run(spark, tables_dir)))
 

@@ -1,5 +1,5 @@
 """Movie ratings and numeric models: parsing, summaries, seeded splits,
-matrix factorisation, k-means, decision trees and naive Bayes.
+k-means, decision trees and naive Bayes.
 
 Model fitting uses Spark ML estimators; everything around them (parsing,
 splits, joins and metrics) stays in DataFrame expressions. Splits are
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,39 +74,13 @@ def genre_first_titles(movies: DataFrame, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-def als_rating_evaluation(ratings: DataFrame, rank: int = 5, max_iter: int = 10, reg: float = 0.01,
-                          seed: int = 11) -> DataFrame:
-    """Fit explicit ALS on the training side and score the held-out pairs.
-
-    Test rows whose user or item never appears in training get a NaN
-    prediction and are counted in ``n_test`` but not scored, so
-    ``n_scored <= n_test``. The three figures come from one aggregate.
-    """
-    sides = split_train_test(ratings.select("user_id", "item_id", "rating", "ts"), seed=seed)
-    typed = sides.select(F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
-                         "rating", "side").persist(StorageLevel.MEMORY_AND_DISK)
-    train = typed.where("side = 'train'")
-    test = typed.where("side = 'test'")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
-              coldStartStrategy="nan", seed=seed, nonnegative=False)
-    scored = als.fit(train).transform(test)
-    known = ~F.isnan("prediction")
-    metrics = scored.agg(
-        F.avg(F.when(known, F.pow(F.col("rating") - F.col("prediction"), 2))).alias("mse"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(known, F.lit(1))).alias("n_scored"))
-    result = metrics.collect()
-    typed.unpersist()
-    return metrics.sparkSession.createDataFrame(result, metrics.schema)
-
-
 def labelled_points(embeddings: DataFrame, shift_to_nonnegative: bool = False) -> DataFrame:
     """``(vec_id, label, features)`` from the embedding table; the id is never a feature.
 
     Rows without a label, or whose feature row is missing, has another
     length than most rows, or holds a null or NaN, cannot be used and are
     left out. With ``shift_to_nonnegative`` each feature is shifted by its minimum over
-    all rows, as multinomial naive Bayes needs non-negative values. The
+    all usable feature rows, those without a label included, as multinomial naive Bayes needs non-negative values. The
     minima are one aggregate row, small whatever the number of rows.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
@@ -117,13 +89,12 @@ def labelled_points(embeddings: DataFrame, shift_to_nonnegative: bool = False) -
               .agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.asc("n")).first())
     width = common["n"] if common else 0
     complete = F.forall("values", lambda v: v.isNotNull() & ~F.isnan(v))
-    base = typed.where(F.col("label").isNotNull() & F.col("values").isNotNull()
-                       & (F.size("values") == width) & complete)
+    base = typed.where(F.col("values").isNotNull() & (F.size("values") == width) & complete)
     if shift_to_nonnegative:
         mins = base.agg(*[F.min(F.get("values", i)).alias(f"m{i}") for i in range(width)]).first()
         floor = F.array(*[F.lit(float(mins[f"m{i}"])) for i in range(width)])
         base = base.withColumn("values", F.zip_with("values", floor, lambda v, m: v - m))
-    return base.select("vec_id", "label", array_to_vector("values").alias("features"))
+    return base.where("label IS NOT NULL").select("vec_id", "label", array_to_vector("values").alias("features"))
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:
@@ -216,10 +187,6 @@ def split_train_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_train_test(_ratings(spark, tables_dir))
 
 
-def als_rating_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return als_rating_evaluation(_ratings(spark, tables_dir))
-
-
 def decision_tree_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decision_tree_evaluation(labelled_points(read_table(spark, tables_dir, "embeddings")))
 

@@ -7,7 +7,7 @@ restored on read, and no row passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,23 @@ SENTENCE_ELEMENT = T.StructType([
 ])
 
 
+#: Characters that XML 1.0 has no way to write.
+NOT_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+
+
+def write_story_xml(stories: DataFrame, path: str) -> None:
+    """Write ``(id, date, source, text)`` rows as ``Sentence`` elements that hold whole stories.
+
+    A null field is left out of its element.
+    """
+    def clean(name: str) -> Column:
+        return F.regexp_replace(F.col(name).cast("string"), NOT_XML, "")
+
+    (stories.select(clean("date").alias("_date"), clean("id").alias("_id"), clean("source").alias("_source"),
+                    F.lit("False").alias("_sentence"), clean("text").alias("Text"))
+     .write.format("xml").option("rootTag", "Sentences").option("rowTag", "Sentence").save(path))
+
+
 def write_sentence_xml(rows: DataFrame, path: str) -> None:
     """Write ``(id, date, source, text, parse)`` rows as ``Sentence`` elements inside ``Sentences``."""
     (rows.select(F.col("date").alias("_date"), F.col("id").alias("_id"), F.col("source").alias("_source"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.plans import documents, registry
+from newsdesk.sources.xml_feeds import read_sentence_xml, write_story_xml
 
 
 def _abbreviations(spark):
@@ -59,3 +60,21 @@ def test_best_profile_prefers_most_hits_then_smaller_id(spark):
                                  "doc_id long, text string")
     got = {r.name: r.doc_id for r in registry.best_profiles(docs).collect()}
     assert got["ALMA"] == 2 and got["BRUNO"] == 3
+
+
+def test_stories_survive_xml_files(spark, scratch):
+    # Invented text with markup, characters that XML can't hold, and words that readers take for null.
+    story = 'Ann said "a < b & c > d" \x01\x0b to them.\n\tÜber 中文 😀 ]]> <Sentence id="7"> went on.  null'
+    rows = [(1, "null", story), (2, None, "Bob left. Carl & Co.\r\nstayed here."), (3, 'a "b" <c>', ""), (4, "s", None)]
+    frame = spark.createDataFrame(rows, "id long, source string, text string").selectExpr("id", "'20240101' AS date", "source", "text")
+    abbreviations = spark.createDataFrame([("co.",)], "abbreviation string")
+    results = []
+    for files in (1, 4):
+        folder = f"{scratch}/stories-{files}"
+        write_story_xml(frame.repartition(files), folder)
+        found = documents.ingest_story_xml(read_sentence_xml(spark, folder), abbreviations, min_len=1)
+        results.append(sorted(map(tuple, found.collect())))
+    assert results[0] == results[1] == [
+        ("1", 1, "20240101", "null", 'Ann said "a < b & c > d" to them.'),
+        ("1", 2, "20240101", "null", 'Über 中文 😀 ]]> <Sentence id="7"> went on. null'),
+        ("2", 1, "20240101", None, "Bob left."), ("2", 2, "20240101", None, "Carl & Co. stayed here.")]

@@ -275,3 +275,12 @@ def test_evidence_for_inherited_and_reported_roles(spark, lexicons):
     got = {r.doc_id: (r.source_text, r.target_text)
            for r in events.attach_event_evidence(coded, parsed, mentions, actors).collect()}
     assert got == {"d0": ("NORLAND", "SUDIA"), "d1": ("NORLAND", "SUDIA"), "d2": ("NORLAND", "SUDIA")}
+
+
+def test_equal_events_of_a_day_are_merged(spark):
+    rows = [("ap_1", dt.date(2015, 6, 1), "NRL", "SUD", "190"), ("ap_1", dt.date(2015, 6, 1), "NRL", "SUD", "190"),
+            ("ap_2", dt.date(2015, 6, 1), "NRL", "SUD", "190"), ("AP", dt.date(2015, 6, 1), "NRL", "SUD", "190"),
+            ("ap_1", dt.date(2015, 6, 1), "SUD", "NRL", "190"), ("ap_3", dt.date(2015, 6, 2), "NRL", "SUD", "190")]
+    frame = spark.createDataFrame(rows, "doc_id string, story_date date, source string, target string, code string")
+    got = {(r.story_date.day, r.source): tuple(r)[4:] for r in events.daily_events(frame).collect()}
+    assert got == {(1, "NRL"): (3, 2, "AP"), (1, "SUD"): (1, 1, "ap_1"), (2, "NRL"): (1, 1, "ap_3")}
