@@ -20,23 +20,42 @@ FIELD = "<*>"
 PHRASE, SAMPLED, TELLING = 3, 12, 4
 
 
-def document_hosts(lines: DataFrame) -> DataFrame:
+def parsed_lines(texts: DataFrame, min_tokens: int) -> DataFrame:
+    """``(text_id, at, line, line_id, leaf, phrases)`` for each line of ``(text_id, text)`` with enough tokens.
+
+    Digits become a field and white space one blank, so tokens part at single
+    blanks. Each line gives its phrases with the least hashes.
+    """
+    plain = F.regexp_replace(F.regexp_replace("text", "[0-9]+", FIELD), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    phrases = F.transform("tokens", lambda t, i: F.xxhash64(t, *(F.get("tokens", i + k) for k in range(1, PHRASE))))
+    return (texts.select("text_id", F.posexplode(F.split(plain, "\n")).alias("at", "line"))
+            .withColumn("line", F.trim("line"))
+            .where((F.col("line") != "") & (F.substring_index("line", " ", min_tokens - 1) != F.col("line")))
+            # a generator of one row, so that the line is split once for all that reads its tokens
+            .select("*", F.explode(F.array(F.split("line", " "))).alias("tokens"))
+            .select("text_id", "at", "line", F.xxhash64("line").alias("line_id"),
+                    F.xxhash64(F.size("tokens"), F.substring_index("line", " ", LEADING)).alias("leaf"),
+                    F.slice(F.sort_array(phrases), 1, SAMPLED // 2).alias("phrases")))
+
+
+def document_hosts(lines: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(text_id, host)``: equal for copies of one document, edited ones included, and different for others.
 
-    A document is known by its own lines, those about as rare as its rarest
-    fifth; lines that recur in other documents are more frequent than that,
-    while in a copied document all lines are equally frequent. Of the phrases
-    with the least hashes in its own lines, the most frequent is the host, as
-    edited copies still share most phrases. Up to three stock phrases, far more
-    frequent than the rest, are left out, so they don't join different documents.
-    Documents of one line have one host together, as nothing but the line
-    itself tells them apart.
+    Only texts with a line in one of the recurring ``leaves`` are looked at. A
+    document is known by its own lines: those that don't recur, or, where the
+    rarest fifth of its lines recur too, as in a copied document, those about
+    as rare as these. Of the phrases with the least hashes in its own lines,
+    the most frequent is the host, as edited copies still share most phrases.
+    Up to three stock phrases, far more frequent than the rest, are left out,
+    so they don't join different documents. Documents of one line have one
+    host together, as nothing but the line itself tells them apart.
     """
-    held = lines.groupBy("text_id", "leaf").agg(F.first("phrases").alias("phrases"))
-    seen = held.groupBy("leaf").agg(F.count("*").alias("seen"))
+    texts = materialize(lines.join(leaves, "leaf", "left_semi").select("text_id").distinct(), "line-texts")
     rare = F.get(F.sort_array("lines.seen"), F.floor((F.size("lines") - 1) / 5).cast("int"))
     own = F.filter("lines", lambda x: x["seen"] <= 2 * F.col("rare"))
-    sampled = (held.join(seen, "leaf").groupBy("text_id").agg(F.collect_list(F.struct("seen", "phrases")).alias("lines"))
+    sampled = (lines.select("text_id", "leaf", "phrases").join(texts, "text_id", "left_semi")
+               .join(leaves, "leaf", "left")
+               .groupBy("text_id").agg(F.collect_list(F.struct(F.coalesce("seen", F.lit(1)).alias("seen"), "phrases")).alias("lines"))
                .withColumn("rare", rare)
                .select("text_id", (F.size("lines") == 1).alias("single"), F.explode(F.slice(F.sort_array(F.array_distinct(
                    F.flatten(F.transform(own, lambda x: x["phrases"])))), 1, SAMPLED)).alias("phrase")))
@@ -61,28 +80,18 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
     many copies hold it and however often. So copies keep their text for the
     deduplication of whole documents.
 
-    Returns every row with all its columns, ``text`` without the dropped
-    lines, and ``n_dropped``. A null text stays null; a text whose lines all
-    go becomes empty. Repeated rows are treated alike.
+    Returns every row with all its columns, whatever their names, ``text``
+    without the dropped lines, and ``n_dropped``, which replaces a column of
+    that name. A null text stays null; a text whose lines all go becomes
+    empty. Repeated rows are treated alike.
     """
-    text = F.coalesce("text", F.lit(""))
-    key = F.md5(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text))
-    masked = F.regexp_replace(F.translate("line", "123456789", "0" * 9), "0+", FIELD)
-    phrases = F.transform("tokens", lambda t, i: F.xxhash64(t, *(F.get("tokens", i + k) for k in range(1, PHRASE))))
-    lines = (docs.select(key.alias("key"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .withColumn("line", F.trim(masked))
-             .withColumn("tokens", F.split("line", r"\s+")).where(F.size("tokens") >= min_tokens)
-             .select("key", "text_id", "at", "line", F.xxhash64("line").alias("line_id"),
-                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
-                     F.slice(F.sort_array(phrases), 1, SAMPLED).alias("phrases")))
-    lines = materialize(lines, "parsed-lines")
-    hosts = materialize(document_hosts(lines), "line-hosts")
-    lines = lines.drop("phrases").join(hosts, "text_id").drop("text_id")
-
-    hosts = lines.select("leaf", "host").distinct()
-    leaves = hosts.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = lines.join(materialize(leaves, "line-leaves"), "leaf", "left_semi")
-    lines = materialize(lines.withColumn("tokens", F.split("line", r"\s+")).drop("line"), "line-candidates")
+    text_id = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    lines = materialize(parsed_lines(docs.select(text_id.alias("text_id"), "text"), min_tokens), "parsed-lines")
+    leaves = materialize(lines.select("leaf", "text_id").distinct().groupBy("leaf").agg(F.count("*").alias("seen"))
+                         .where(F.col("seen") >= min_documents), "line-leaves")
+    hosts = materialize(document_hosts(lines, leaves), "line-hosts")
+    lines = lines.drop("phrases").join(leaves, "leaf", "left_semi").join(hosts, "text_id")
+    lines = materialize(lines.withColumn("tokens", F.split("line", " ")).drop("line"), "line-candidates")
 
     each = lines.groupBy("leaf", "line_id").agg(F.first("tokens").alias("tokens"),
                                                 F.countDistinct("host").alias("hosts"))
@@ -100,13 +109,14 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_tokens: i
                  .where(F.col("hosts") >= min_documents))
     dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line_id")
     places = materialize(lines.join(dropped, ["leaf", "line_id"], "left_semi")
-                         .groupBy("key").agg(F.collect_set("at").alias("places")), "line-places")
-
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i))
-    return (docs.drop("n_dropped").withColumn("key", key).join(places, "key", "left")
-            .withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .select(*(c for c in docs.columns if c != "n_dropped"),
-                    F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped")))
+                         .groupBy("text_id").agg(F.collect_set("at").alias("places")), "line-places")
+
+    text = F.col("row")["text"]
+    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("places", i))
+    return (docs.drop("n_dropped").select(F.struct("*").alias("row"), text_id.alias("text_id")).join(places, "text_id", "left")
+            .withColumn("row", F.col("row").withField("text", F.when(F.col("places").isNull(), text)
+                                                      .otherwise(F.array_join(kept, "\n"))))
+            .select("row.*", F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped")))
 
 
 def drop_recurring_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

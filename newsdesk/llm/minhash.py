@@ -32,6 +32,8 @@ from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
 HASHES, MISSED = 256, 1 / 20_000
+#: Members outside a bucket's largest part from which on only those that share a rare shingle are compared.
+CROWDED = 1000
 LONGS = HASHES * 2 // 64
 _random = np.random.default_rng(7)
 FLIPS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -117,8 +119,8 @@ def full_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                                     "shingles": [s.view(np.int64) for s in shingle_sets(run, words)]})
 
     kind = texts.schema["id"].dataType.simpleString()
-    held = texts.join(ids.distinct(), "id").mapInPandas(build, f"id {kind}, shingles array<long>")
-    return materialize(held.dropDuplicates(["id"]), "minhash-sets")
+    held = texts.join(materialize(ids.distinct(), "minhash-compared"), "id")
+    return materialize(held.mapInPandas(build, f"id {kind}, shingles array<long>").dropDuplicates(["id"]), "minhash-sets")
 
 
 def are_similar(percent: int) -> Column:
@@ -127,6 +129,47 @@ def are_similar(percent: int) -> Column:
     return (100 + percent) * both >= percent * (F.size("a_set") + F.size("b_set"))
 
 
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose full shingle sets are similar."""
+    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
+            .where(are_similar(percent)).select("a", "b"))
+
+
+def sides(rows: DataFrame, *shared: str) -> list[DataFrame]:
+    """``rows`` twice, for a join with itself: all columns but the shared ones start with ``a_`` and ``b_``."""
+    return [rows.select(*shared, *(F.col(c).alias(f"{side}_{c}") for c in rows.columns if c not in shared)) for side in "ab"]
+
+
+def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one bucket's members in different parts that can be similar, without trying all pairs.
+
+    With every set in order from the bucket's rarest shingle to its most
+    common, two similar sets meet in their first places: of n shingles, the
+    larger set's first n - percent% n + 1, and fewer of the smaller one's. So
+    documents that only share a template never meet, however many they are.
+    No similar pair is missed.
+    """
+    known = ["band", "id", "part", "outside", "bits"]
+    held = (members.select(*known).join(sets, "id")
+            .select(*known, F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    seen = held.groupBy("band", "shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    shared = F.sort_array(F.collect_list(F.struct("seen", "shingle")))
+    ranked = (held.join(seen, ["band", "shingle"]).groupBy(*known, "n").agg(shared.alias("shared"))
+              # shingles that no other member has come first and meet nothing
+              .select(*known, "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared").alias("at", "x"))
+              .select(*known, "n", (F.col("alone") + F.col("at")).alias("at"), F.col("x.shingle").alias("shingle"))
+              .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)))
+    ranked = materialize(ranked, "minhash-rare-shingles")
+    a, b = sides(ranked, "band", "shingle")
+    a = a.where(F.col("a_at") <= F.col("a_n") - F.ceil(F.col("a_n") * 2 * percent / (100 + percent) - 1e-9))
+    met = a.where("a_outside").join(b, ["band", "shingle"]).unionAll(
+        a.where("NOT a_outside").join(b.where("b_outside"), ["band", "shingle"]))
+    return (met.where((F.struct("a_n", "a_id") < F.struct("b_n", "b_id")) & (F.col("a_part") != F.col("b_part"))
+                      & (100 * F.col("a_n") >= percent * F.col("b_n")) & may_be_similar(percent / 100))
+            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -138,8 +181,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     document. Each bucket's members are first compared with the bucket's
     leader, the one that meets most others over all buckets (of edited
     copies, their original). Only members that this leaves in different
-    components are then compared with each other, each pair in the first
-    bucket that it shares, so no pair of the bucket goes untested and a group of near copies isn't expanded into all its pairs.
+    components are then compared with each other: those outside a bucket's
+    largest component with all members, or, if they are more than
+    ``CROWDED``, with those that share a rare shingle. So no similar pair goes untested, and
+    neither near copies nor documents from one template are expanded into
+    all their pairs.
 
     Null texts and texts without words link with nothing. A row without an
     id has no component and is kept. Rows that repeat an id belong to one
@@ -165,25 +211,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("a_bits")), "a")
         .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("b_bits")), "b")
         .where(may_be_similar(percent / 100)).select("a", "b"), "minhash-pairs")
-    sets = full_sets(texts, pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")), words)
-    found = materialize(
-        pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
-        .where(are_similar(percent)).select("a", "b"), "minhash-links")
+    sets = full_sets(texts, members.select("id"), words)
+    found = materialize(similar_pairs(pairs, sets, percent), "minhash-links")
 
     rest = (members.where("size > 2").join(connected_components(found), "id", "left")
-            .join(classes.select("id", "bits", "bands"), "id")
-            .select("band", "id", "bits", F.slice("bands", F.lit(1), F.col("place")).alias("earlier"), F.coalesce("component_id", "id").alias("part")))
-    mixed = rest.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = materialize(rest.join(mixed.select("band"), "band", "left_semi"), "minhash-open-buckets")
-    rest = rest.join(full_sets(texts, rest.select("id"), words), "id")
-    a, b = (rest.select("band", *(F.col(c).alias(f"{side}_{name}") for c, name in
-                                  (("id", "id"), ("bits", "bits"), ("part", "part"), ("earlier", "earlier"), ("shingles", "set"))))
-            for side in "ab")
-    found = found.unionAll(
-        a.join(b, (a["band"] == b["band"]) & (F.col("a_id") < F.col("b_id")) & (F.col("a_part") != F.col("b_part"))
-               & may_be_similar(percent / 100) & ~F.arrays_overlap("a_earlier", "b_earlier") & are_similar(percent))
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+            .select("band", "id", "place", F.coalesce("component_id", "id").alias("part")))
+    parts = rest.groupBy("band", "part").agg(F.count("*").alias("held"))
+    mixed = (parts.groupBy("band").agg(F.max_by("part", F.struct("held", "part")).alias("main"),
+                                       (F.sum("held") - F.max("held")).alias("outsiders")).where("outsiders > 0"))
+    rest = materialize(rest.join(mixed, "band").join(classes.select("id", "bits", "bands"), "id")
+                       .select("band", "id", "part", "outsiders", (F.col("part") != F.col("main")).alias("outside"), "bits",
+                               F.slice("bands", F.lit(1), F.col("place")).alias("earlier")), "minhash-open-buckets")
+    a, b = sides(rest.where(F.col("outsiders") <= CROWDED), "band")
+    near = (a.where("a_outside").join(b, "band")
+            .where((F.col("a_part") != F.col("b_part")) & may_be_similar(percent / 100) & ~F.arrays_overlap("a_earlier", "b_earlier"))
+            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")))
+    near = near.unionAll(pairs_by_rare_shingles(rest.where(F.col("outsiders") > CROWDED), sets, percent)).distinct()
+    found = found.unionAll(similar_pairs(materialize(near, "minhash-pairs"), sets, percent))
     same_set = usable.join(classes.select("set_key", F.col("id").alias("a")), "set_key").select("a", F.col("id").alias("b"))
     groups = connected_components(found.unionAll(same_set))
     return (signed.select("id", "n").join(groups, "id", "left")

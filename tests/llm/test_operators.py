@@ -67,6 +67,30 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: got[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("crowded", [100, 2])
+def test_clusters_from_one_template_are_told_apart(spark, monkeypatch, crowded):
+    """Documents share most words; within a cluster some pairs are similar only through others."""
+    monkeypatch.setattr(minhash, "CROWDED", crowded)
+    rng = random.Random(9)
+    template = invented(rng, 160).split()
+    rows = []
+    for _ in range(12):
+        words = template + invented(rng, 24).split()
+        for _ in range(4):
+            rows.append((len(rows), " ".join(words)))
+            words = words[:-6] + invented(rng, 6 + rng.randrange(4)).split()
+    sets = [set(zip(w, w[1:], w[2:])) for w in (text.split() for _, text in rows)]
+    root = list(range(len(rows)))
+    for _ in rows:
+        for a in root:
+            for b in range(len(rows)):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(rows)
+
+
 @pytest.mark.parametrize("crowded", [1000, 3])
 def test_repeated_passages_are_cut_everywhere(docs, monkeypatch, crowded):
     compare = repeated_text.repeated_offsets
@@ -135,6 +159,16 @@ def test_lines_that_recur_across_documents_go_but_copies_stay(spark):
     assert all(got[100 + i].text == copy for i in range(30)) and got[200].text is None
 
 
+def test_columns_of_any_name_survive_line_removal(spark):
+    rng = random.Random(8)
+    own = [invented(rng, 9) for _ in range(20)]
+    rows = [(i, f"{line}\nthe same line everywhere", "k", i, "t", 5) for i, line in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, places long, text_id string, n_dropped long")
+    got = line_templates.drop_recurring_lines(docs)
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(i, line, "k", i, "t", 1) for i, line in enumerate(own)}
+
+
 def test_every_line_that_documents_share_goes(spark):
     for seed in range(3):
         rng = random.Random(seed)
