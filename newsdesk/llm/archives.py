@@ -53,7 +53,7 @@ def header_value(head: bytes, name: str) -> str | None:
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes, bytes]]:
     """``(offset, fields, http_head, payload)`` of each record after the version block.
 
-    URLs may hold spaces: fields are counted from the end of the line. An
+    URLs may hold spaces or be empty: fields are counted from the end of the line. An
     archive that breaks off gives the records that are whole.
     """
     at, version = 0, None
@@ -65,7 +65,7 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes, bytes
         if end < 0:
             return
         names = ARC_FIELDS[version or b"1"]
-        fields = dict(zip(names, data[at:end].strip().decode("utf-8", "replace").rsplit(" ", len(names) - 1)))
+        fields = dict(zip(names, data[at:end].rstrip().decode("utf-8", "replace").rsplit(" ", len(names) - 1)))
         if not fields.get("length", "").isdigit():
             raise ValueError(f"no record header at byte {at}")
         body = data[end + 1:end + 1 + int(fields["length"])]

@@ -222,12 +222,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     rest = materialize(rest.join(mixed, "band").join(classes.select("id", "bits", "bands"), "id")
                        .select("band", "id", "part", "outsiders", (F.col("part") != F.col("main")).alias("outside"), "bits",
                                F.slice("bands", F.lit(1), F.col("place")).alias("earlier")), "minhash-open-buckets")
-    a, b = sides(rest.where(F.col("outsiders") <= CROWDED), "band")
+    few = rest.where(F.col("outsiders") <= CROWDED).join(sets.withColumnRenamed("shingles", "set"), "id")
+    a, b = sides(few, "band")
     near = (a.where("a_outside").join(b, "band")
-            .where((F.col("a_part") != F.col("b_part")) & may_be_similar(percent / 100) & ~F.arrays_overlap("a_earlier", "b_earlier"))
-            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")))
-    near = near.unionAll(pairs_by_rare_shingles(rest.where(F.col("outsiders") > CROWDED), sets, percent)).distinct()
-    found = found.unionAll(similar_pairs(materialize(near, "minhash-pairs"), sets, percent))
+            .where((F.col("a_part") != F.col("b_part")) & may_be_similar(percent / 100)
+                   & ~F.arrays_overlap("a_earlier", "b_earlier") & are_similar(percent))
+            .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+    many = pairs_by_rare_shingles(rest.where(F.col("outsiders") > CROWDED), sets, percent).distinct()
+    found = found.unionAll(near).unionAll(similar_pairs(many, sets, percent))
     same_set = usable.join(classes.select("set_key", F.col("id").alias("a")), "set_key").select("a", F.col("id").alias("b"))
     groups = connected_components(found.unionAll(same_set))
     return (signed.select("id", "n").join(groups, "id", "left")

@@ -114,15 +114,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], dom
     cuts = materialize(plan.join(last.withColumnRenamed("slice", "end_slice").drop("before"), keys, "left")
                        .join(ends, keys, "left"), "mix-cuts")
 
-    rows = docs.drop("domain", "epoch", "n_tokens").withColumns({k: branch[k[1:]] for k in keys})
+    # Input columns travel in one struct, so that none can clash with those used here.
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("domain", "epoch", "n_tokens")]
+    rows = docs.select(F.struct(*kept).alias("row"), "doc_id", *branch.values(), n_tokens.alias("tokens"))
     rows = (rows.join(cuts, keys).withColumn("_place", place)
             .withColumn("_slice", F.floor(F.shiftrightunsigned("_place", 32) * F.col("slices") / 2**32)))
     in_rest = (F.col("_slice") < F.col("end_slice")) | (
         (F.col("_slice") == F.col("end_slice")) & (F.col("_place").bitwiseAND(0xFFFFFFFF) <= F.col("end_place")))
     epochs = F.col("_epoch") + F.when(in_rest, 1).otherwise(0)
-    kept = [c for c in docs.columns if c not in ("domain", "epoch", "n_tokens")]
     return (rows.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-            .select(*kept, F.col("_domain").alias("domain"), "epoch", n_tokens.alias("n_tokens")))
+            .select("row.*", F.col("_domain").alias("domain"), "epoch", F.col("tokens").alias("n_tokens")))
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

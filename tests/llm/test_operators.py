@@ -149,6 +149,13 @@ def test_mix_follows_weights_and_fills_shortages_from_siblings(spark):
     assert tokens["en"] == 20_000 and tokens["de"] == pytest.approx(16_000, rel=0.02)
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, "w " * 10, "en", "s", i, -i, "web", 7) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, slices long, rest long, domain string, end_place long")
+    got = mixing.mix_sources(docs, {}, "domain", share=1.0, max_epochs=1)
+    assert {(r.doc_id, r.slices, r.rest, r.domain, r.end_place) for r in got.collect()} == {(i, i, -i, "web", 7) for i in range(50)}
+
+
 def test_lines_that_recur_across_documents_go_but_copies_stay(spark):
     rng = random.Random(2)
     rows = [(i, f"{invented(rng, 9)}\nPage {i} of the daily archive\n{invented(rng, 9)}", "en", "s", "x") for i in range(40)]
@@ -217,6 +224,12 @@ def test_archives_round_trip_with_revisits_in_both_versions(spark):
                    2: (4, "response", None), 7: (4, "response", None), 4: (0, "response", None)}
 
 
+def test_archive_records_without_an_address_are_read():
+    data = (b"filedesc://f.arc 0.0.0.0 20240101000000 text/plain 12\n1 0 Archive\n\n"
+            b" 0.0.0.0 20240101000000 text/html 6\n\r\n\r\nhi\n")
+    assert [(fields["url"], payload) for _, fields, _, payload in archives.arc_records(data)] == [("", b"hi")]
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = main_text.BlockField().train(main_text.labelled_pages())
     pages = main_text.labelled_pages(200, seed=77)
