@@ -21,7 +21,8 @@ from newsdesk.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text the quality classifier accepts."""
     trees = train_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, trees).where(F.col("score") >= THRESHOLD).drop("score")
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return score_quality(packed, trees).where(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +31,9 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts are at least 80% alike."""
+    """One row of each group whose texts are at least 80% alike; rows that repeat an id are one document."""
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionAll(docs.where("doc_id IS NULL"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id IS NULL"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
