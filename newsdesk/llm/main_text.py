@@ -31,7 +31,13 @@ RAW = frozenset("script style noscript template textarea iframe svg".split())
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("article aside body div footer form header main nav ol section table ul dl blockquote".split())
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>", re.S)
+#: A comment, a declaration or a tag. What isn't closed reaches as far as it can, so a search never goes back over the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
+                    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(>?)""", re.S)
+#: The same where quotes don't pair up: a tag ends at the next bracket.
+PLAIN_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>?)""", re.S)
+#: Elements nested deeper than this count as text of the last one, as in browsers.
+MAX_DEPTH = 512
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 #: Words of notices and forms, which articles seldom have in a short block.
@@ -73,7 +79,13 @@ def blocks_of(page: str) -> list[Block]:
             now.parts.append(text)
             now.linked += len(text) if links else 0
 
-    while tag := MARKUP.search(page, at):
+    markup = MARKUP
+    while tag := markup.search(page, at):
+        if tag[2] and not tag[4]:
+            if markup is PLAIN_MARKUP:
+                break
+            markup = PLAIN_MARKUP
+            continue
         add(page[at:tag.start()])
         at = tag.end()
         name = tag[2].lower() if tag[2] else ""
@@ -96,13 +108,13 @@ def blocks_of(page: str) -> list[Block]:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in CLOSES.get(name, ()):
+        for i in range(len(stack) - 1, -1, -1) if name in CLOSES else ():
+            if stack[i][0] in CLOSES[name]:
                 del stack[i:]
                 break
             if stack[i][0] in SCOPES:
                 break
-        if name not in VOID:
+        if name not in VOID and len(stack) < MAX_DEPTH:
             names = " ".join("".join(m) for m in NAMES.findall(tag[3])) if tag[3] else ""
             stack.append((name, f"{name} {names.lower()}".strip()))
     add(page[at:])

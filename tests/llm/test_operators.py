@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from array import array
 
 import numpy as np
@@ -294,3 +295,14 @@ def test_empty_tables_give_no_rows(spark):
                   line_templates.drop_recurring_lines(docs), mixing.mix_sources(docs, {}, "'all'"),
                   similar_vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))):
         assert frame.count() == 0
+
+
+@pytest.mark.parametrize("page, blocks, text", [
+    ('<a href="x ' * 40_000, 1, '<a href="x'), ("<a '>' " * 40_000, 1, "'"), ("<foo>" * 30_000 + "</bar>" * 30_000 + "x", 1, "x"),
+    ("<p title='it>text " + "<p>more</p>" * 30_000, 30_001, "text"), ("<!-- " * 50_000 + "<p>x", 0, "")])
+def test_malformed_pages_take_time_in_proportion_to_their_length(page, blocks, text):
+    # Pages are deliberately broken for the test: tags, quotes and comments that never close.
+    start = time.monotonic()
+    found = main_text.blocks_of(page)
+    assert len(found) == blocks and (not found or found[0].text.startswith(text))
+    assert time.monotonic() - start < 10
