@@ -8,6 +8,8 @@ documents set aside.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,8 +208,10 @@ def actor_codes_at_date(sentences: DataFrame, actors: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def sentences_of(spark: SparkSession, tables_dir: str, lead: int | None = None) -> DataFrame:
-    sentences, _ = ingest_articles(read_table(spark, tables_dir, "articles"), lead)
+def sentences_of(spark: SparkSession, tables_dir: str, lead: int | None = None,
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """The sentence table of ``articles``, cut to the ``lead`` first sentences and to ``fields`` where given."""
+    sentences, _ = ingest_articles(read_table(spark, tables_dir, "articles"), lead, fields)
     return sentences
 
 
@@ -225,44 +229,44 @@ def normalize_article_dates_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def lead_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentences_of(spark, tables_dir, LEAD).select("doc_id", "sent_pos", "sentence")
+    return sentences_of(spark, tables_dir, LEAD, fields=["sentence"]).select("doc_id", "sent_pos", "sentence")
 
 
 def discard_stories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discard_stories(sentences_of(spark, tables_dir, LEAD), read_table(spark, tables_dir, "discards"))
+    return discard_stories(sentences_of(spark, tables_dir, LEAD, fields=["sentence"]), read_table(spark, tables_dir, "discards"))
 
 
 def discard_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = discard_sentences(sentences_of(spark, tables_dir, LEAD), read_table(spark, tables_dir, "discards"))
+    kept = discard_sentences(sentences_of(spark, tables_dir, LEAD, fields=["sentence"]), read_table(spark, tables_dir, "discards"))
     return kept.select("doc_id", "sent_pos", "sentence")
 
 
 def entity_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return entity_tokens(sentences_of(spark, tables_dir))
+    return entity_tokens(sentences_of(spark, tables_dir, fields=["ner"]))
 
 
 def parse_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_tokens(sentences_of(spark, tables_dir))
+    return parse_tokens(sentences_of(spark, tables_dir, fields=["parse_sentence"]))
 
 
 def normalized_parses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalized_parses(sentences_of(spark, tables_dir))
+    return normalized_parses(sentences_of(spark, tables_dir, fields=["parse_sentence"]))
 
 
 def constituent_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return constituent_nodes(sentences_of(spark, tables_dir, LEAD))
+    return constituent_nodes(sentences_of(spark, tables_dir, LEAD, fields=["parse_sentence"]))
 
 
 def restore_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return restore_case(sentences_of(spark, tables_dir))
+    return restore_case(sentences_of(spark, tables_dir, fields=["sentence"]))
 
 
 def case_error_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return case_error_rate(sentences_of(spark, tables_dir))
+    return case_error_rate(sentences_of(spark, tables_dir, fields=["sentence"]))
 
 
 def article_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return article_sentiment(sentences_of(spark, tables_dir))
+    return article_sentiment(sentences_of(spark, tables_dir, fields=["sentence", "sentiment"]))
 
 
 def assemble_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,9 +282,9 @@ def agent_lexicon_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def actor_phrase_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return actor_phrase_matches(sentences_of(spark, tables_dir, LEAD), read_table(spark, tables_dir, "actors"),
+    return actor_phrase_matches(sentences_of(spark, tables_dir, LEAD, fields=["sentence"]), read_table(spark, tables_dir, "actors"),
                                 read_table(spark, tables_dir, "agents"))
 
 
 def actor_codes_at_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return actor_codes_at_date(sentences_of(spark, tables_dir), read_table(spark, tables_dir, "actors"))
+    return actor_codes_at_date(sentences_of(spark, tables_dir, fields=["sentence"]), read_table(spark, tables_dir, "actors"))

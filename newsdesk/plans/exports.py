@@ -65,7 +65,3 @@ def sentences_xml_round_trip_job(spark: SparkSession, tables_dir: str, output_di
     path = output_dir or run_folder(spark, "sentences-xml")
     write_sentence_xml(sentence_elements(spark, tables_dir), path)
     return read_sentence_xml(spark, path)
-
-
-def publish_article_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return article_json_lines(read_table(spark, tables_dir, "articles"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import ascii_only, fold_whitespace
@@ -20,6 +20,9 @@ TRACKED_TERMS = ["ceasefire", "election"]
 FOLLOWED_USERS = [10000000000]
 
 POST_TOKEN = r"[\p{L}\p{Nd}_#]+"
+HASHTAG = r"#([\p{L}\p{Nd}_]+)"
+
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
 def check_payloads(posts: DataFrame) -> DataFrame:
@@ -70,6 +73,27 @@ def clean_post_text(originals: DataFrame, strip_digits: bool = False) -> DataFra
     return originals.select("post_id", fold_whitespace(ascii_only("text", strip_digits)).alias("clean_text"))
 
 
+def trending_hashtags(originals: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` hashtags of each UTC day that rise most above their daily mean of the week before.
+
+    Posts are counted per day and hashtag first, so the windows see one row
+    for each, however popular a hashtag is. Differences are compared as
+    whole numbers (seven times a day's posts less the week's), so ties are
+    exact; they go to the smaller hashtag. A day without a rise has no rows.
+    """
+    day = F.floor(F.unix_micros("ts") / F.lit(DAY_MICROS)).cast("int")
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), 1), F.lower))
+    daily = (originals.select(day.alias("_day"), F.explode(tags).alias("hashtag"))
+             .groupBy("_day", "hashtag").agg(F.count(F.lit(1)).alias("n_posts")))
+    week_before = Window.partitionBy("hashtag").orderBy("_day").rangeBetween(-7, -1)
+    compared = (daily.withColumn("_week", F.coalesce(F.sum("n_posts").over(week_before), F.lit(0)))
+                .withColumn("_rise", 7 * F.col("n_posts") - F.col("_week")).where(F.col("_rise") > 0))
+    by_rise = Window.partitionBy("_day").orderBy(F.desc("_rise"), "hashtag")
+    return (compared.withColumn("rank", F.row_number().over(by_rise)).where(F.col("rank") <= k)
+            .select(F.date_from_unix_date("_day").alias("day"), "rank", "hashtag", "n_posts",
+                    (F.col("_week") / 7).alias("usual")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -92,3 +116,7 @@ def tracked_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_post_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_post_text(originals_of(spark, tables_dir))
+
+
+def trending_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trending_hashtags(originals_of(spark, tables_dir))

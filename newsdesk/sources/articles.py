@@ -8,6 +8,8 @@ or without sentences are set aside with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,25 +60,31 @@ def dated_documents(articles: DataFrame) -> DataFrame:
     return docs.withColumn("reject_reason", reason)
 
 
-def flatten_sentences(docs: DataFrame) -> DataFrame:
-    """One row per sentence of accepted documents, ``sent_pos`` 1-based."""
+def flatten_sentences(docs: DataFrame, fields: Sequence[str] = tuple(SENTENCE.names)) -> DataFrame:
+    """One row per sentence of accepted documents with its ``fields``, ``sent_pos`` 1-based."""
     accepted = docs.where(F.col("reject_reason").isNull())
     return (accepted.select("doc_id", "batch", "story_date", F.posexplode("sentences").alias("pos", "s"))
             .select("doc_id", "batch", "story_date", (F.col("pos") + 1).cast("int").alias("sent_pos"),
-                    "s.sentence_id", "s.sentence", "s.parse_sentence", "s.ner", "s.sentiment"))
+                    *[F.col(f"s.{name}") for name in fields]))
 
 
-def ingest_articles(articles: DataFrame, lead: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_articles(articles: DataFrame, lead: int | None = None,
+                    fields: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The flat dated sentence table and the rejected documents with a reason.
 
-    Columns that neither needs, and with ``lead`` all later sentences, are
-    left out before copies of a document are compared.
+    Columns that neither needs, with ``lead`` all later sentences, and with
+    ``fields`` all other fields of a sentence are left out before copies of
+    a document are compared. The scan then doesn't read those fields at all.
     """
-    sentences = F.slice("sentences", 1, lead) if lead else F.col("sentences")
+    sentences = F.col("sentences")
+    if fields:
+        sentences = F.arrays_zip(*[sentences[name].alias(name) for name in fields])
+    if lead:
+        sentences = F.slice(sentences, 1, lead)
     docs = dated_documents(articles.select("doc_id", "batch", "date_line", sentences.alias("sentences")))
     rejects = docs.where(F.col("reject_reason").isNotNull()).select(
         "doc_id", "batch", "date_line", "reject_reason")
-    return flatten_sentences(docs), rejects
+    return flatten_sentences(docs, fields or SENTENCE.names), rejects
 
 
 def read_articles_json(spark, path: str) -> tuple[DataFrame, DataFrame]:

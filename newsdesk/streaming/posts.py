@@ -123,7 +123,7 @@ def post_counts_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_post_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "post-sentiment")
-    model, _ = train_sentiment_model(sentences_of(spark, tables_dir))
+    model, _ = train_sentiment_model(sentences_of(spark, tables_dir, fields=["sentence", "sentiment"]))
     model.write().overwrite().save(f"{folder}/model")
     saved = PipelineModel.load(f"{folder}/model")
     sentiment_stream(post_stream(spark, tables_dir, glob="posts.parquet"), saved, f"{folder}/output",

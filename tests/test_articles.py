@@ -136,3 +136,8 @@ def test_actor_codes_follow_dates(spark):
     got = {(r.doc_id, r.phrase): r.code for r in articles.actor_codes_at_date(sents, actors).collect()}
     assert got == {("d1", "OREN TALL"): "NRLELI", ("d1", "NORLAND"): "XXX",
                    ("d2", "OREN TALL"): "NRLGOV", ("d3", "OREN TALL"): "NRLELI"}
+
+
+def test_sentiment_reads_no_parse_trees(spark, tiny_dir):
+    plan = articles.article_sentiment_job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "sentences:array<struct<sentence:string,sentime" in plan and "parse_sentence" not in plan

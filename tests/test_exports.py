@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.plans import events, exports
 from newsdesk.sources.tables import read_table
+from newsdesk.streaming import articles as article_streams
 from newsdesk.streaming import events as event_streams
 
 
@@ -39,7 +40,7 @@ def test_sentence_xml_round_trip_is_exact(spark, odd_dir):
 
 def test_article_lines_parse_back(spark, odd_dir):
     articles = read_table(spark, odd_dir, "articles")
-    back = exports.parse_article_lines(exports.publish_article_stream_job(spark, odd_dir))
+    back = exports.parse_article_lines(article_streams.publish_article_stream_job(spark, odd_dir))
     assert articles.exceptAll(back.select(*articles.columns)).count() == 0
 
 

@@ -61,3 +61,18 @@ def test_payloads_are_valid_to_their_end(spark):
     frame = spark.createDataFrame(list(enumerate(payloads)), "post_id int, payload string")
     got = posts.check_payloads(frame).where("reject_reason IS NULL").collect()
     assert sorted(r.post_id for r in got) == [0, 9, 10]
+
+
+def test_trending_hashtags(spark, odd_dir, small_dir):
+    for tables in (odd_dir, small_dir):
+        assert_same_rows(posts.trending_hashtags_job(spark, tables), duck(tables, read_sql("trending_hashtags")))
+
+
+def test_hashtags_count_once_per_post_and_against_the_week_before(spark):
+    # Posts are made up for the test.
+    rows = [(1, 1, "#Ünrest #ünrest ##b!"), (2, 8, "#b"), (3, 9, "#b #b_2"), (4, 9, "#b"), (5, 9, "no tag #"), (6, 9, None)]
+    frame = spark.createDataFrame(rows, "post_id long, n int, text string").selectExpr(
+        "post_id", "timestamp_seconds(n * 86400 - 1) AS ts", "text")
+    got = [(r.day.day, r["rank"], r.hashtag, r.n_posts, round(7 * r.usual)) for r in
+           posts.trending_hashtags(frame).orderBy("day", "rank").collect()]
+    assert got == [(1, 1, "b", 1, 0), (1, 2, "ünrest", 1, 0), (8, 1, "b", 1, 1), (9, 1, "b", 2, 1), (9, 2, "b_2", 1, 0)]
