@@ -15,52 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsdesk.functions.parse_trees import let
-
 NODES = "nodes"
 KIDS = "kids"
 
 
-def child_index(nodes: Column) -> Column:
-    """``array<array<int>>``: the child ids of every node, indexed by ``node_id``.
-
-    The ``(parent, child)`` pairs are sorted once, so each node's children
-    form one run; the run is found with native array functions, without a
-    lambda call per pair. Built once per sentence so that later child
-    lookups cost the number of children rather than a scan of the tree.
-    """
-    pairs = F.array_sort(F.transform(nodes, lambda n: F.struct(
-        F.coalesce(n["parent_id"], F.lit(-1)).alias("parent"), n["node_id"].alias("child"))))
-    sorted_pairs = F.struct(F.transform(pairs, lambda x: x["parent"]).alias("parents"),
-                            F.transform(pairs, lambda x: x["child"]).alias("kids"))
-
-    def runs(b: Column) -> Column:
-        def run_of(n: Column) -> Column:
-            start = F.array_position(b["parents"], n["node_id"]).cast("int")
-            count = F.size(b["parents"]) - F.size(F.array_remove(b["parents"], n["node_id"]))
-            return F.when(start > 0, F.slice(b["kids"], start, count)).otherwise(F.array().cast("array<int>"))
-
-        return F.transform(nodes, run_of)
-
-    return let(sorted_pairs, runs)
-
-
-def nearest_above(nodes: Column, labels: list[str]) -> Column:
-    """``array<int>`` indexed by ``node_id``: the nearest proper ancestor whose label is in ``labels``.
-
-    One pass in node order: a parent always comes before its children, so
-    each node reads its parent's answer.
-    """
-    def step(acc: Column, n: Column) -> Column:
-        parent = n["parent_id"]
-        above = F.when(parent.isNull(), F.lit(None).cast("int")).when(
-            F.element_at(nodes, parent + 1)["label"].isin(labels), parent).otherwise(
-            F.element_at(acc, parent + 1))
-        return F.concat(acc, F.array(above))
-
-    return F.aggregate(nodes, F.array().cast("array<int>"), step)
-
-
 def node(node_id: Column) -> Column:
     """The node with this id (null for a null id)."""
     return F.when(node_id.isNotNull(), F.try_element_at(F.col(NODES), node_id + 1))

@@ -122,6 +122,14 @@ def test_unbalanced_parse_gives_no_nodes(spark):
     assert got[2][0].first_token == 1 and got[2][0].last_token == 3
 
 
+def test_node_with_two_words_gives_no_nodes(spark):
+    # The parses are malformed on purpose for the test; the next one in the batch stays whole.
+    df = spark.createDataFrame([("(NP (NN a b))",), ("(S b (NP (NN a)) c)",), ("(NP (NN \u00e9t\u00e9))",), (None,)], "p string")
+    got = [r.n for r in df.coalesce(1).select(constituents("p").alias("n")).collect()]
+    assert got[:2] == [[], []] and got[3] is None
+    assert [(n.label, n.word) for n in got[2]] == [("NP", None), ("NN", "\u00e9t\u00e9")]
+
+
 def test_actor_codes_follow_dates(spark):
     actors = spark.createDataFrame(
         [(1, "OREN TALL", [], [("NRLGOV", "20100101", "20200101"), ("NRLELI", None, None)]),

@@ -64,3 +64,11 @@ def test_phrase_heads(spark):
     assert heads[(1, "S")] == "attack"
     assert heads[(14, "NP")] == "it"
     assert heads[(10, "VP")] == "attack"
+
+
+def test_each_tree_is_read_and_solved_once(spark):
+    # The parse is written by hand for the test.
+    parsed = _parsed(spark, ["(S (NP (NNP Sudia)) (VP (VBD left)))"])
+    plan = events.phrase_heads(parsed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("aggregate(") == 1
