@@ -8,6 +8,7 @@ import time
 from array import array
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -306,3 +307,14 @@ def test_malformed_pages_take_time_in_proportion_to_their_length(page, blocks, t
     found = main_text.blocks_of(page)
     assert len(found) == blocks and (not found or found[0].text.startswith(text))
     assert time.monotonic() - start < 10
+
+
+def test_queries_stream_past_a_graph():
+    # Two directions with three slightly turned copies each, made up for the test.
+    units = [np.array([np.cos(a), np.sin(a)]).tobytes() for a in (0, 0.1, 0.2, 1.5, 1.6, 1.7)]
+    rows = pd.DataFrame({"id": range(6), "unit": units, "size": 1, "shard": 0, "dimensions": 16})
+    graph = similar_vectors.build_index(rows)
+    batches = [graph.assign(id=None, unit=None), *(rows.iloc[at:at + 2].assign(packed=None) for at in (0, 2, 4))]
+    found = list(similar_vectors.search_shards(0.9)(iter(batches)))
+    assert len(found) == 3  # one answer for each batch of queries, so no task holds them all
+    assert pd.concat(found).groupby("id")["links"].sum().to_dict() == dict.fromkeys(range(6), 2)
