@@ -28,7 +28,8 @@ from newsdesk.sources.tables import read_table
 #: How the texts of ranked 50k vocabularies are split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 8
-KEPT_PIECES = 500_000
+#: Results kept of each kind. Rare ones are cheap to make again, and every worker process keeps its own.
+KEPT_PIECES = 100_000
 
 
 class BytePairs:
