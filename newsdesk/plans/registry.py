@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsdesk.operators.relational import broadcast_if_small
 from newsdesk.plans.articles import sentences_of
 from newsdesk.plans.discovery import unknown_person_names
 from newsdesk.plans.text_models import profiles_from_documents, score_probability, train_text_classifier
+from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
+NAMES_BROADCAST_ROWS = 1_000_000
+
 REGISTRY = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("first_batch", T.StringType()),
@@ -25,9 +29,15 @@ REGISTRY = T.StructType([
 ])
 
 
-def best_profiles(documents: DataFrame) -> DataFrame:
-    """``(name, doc_id, hits)``: for every upper-cased token, the document holding it most often."""
+def best_profiles(documents: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """``(name, doc_id, hits)``: for every upper-cased token, the document holding it most often.
+
+    With ``names`` only those tokens are counted; the others are dropped
+    before anything is shuffled, as long as the names fit a broadcast.
+    """
     tokens = documents.select("doc_id", F.explode(F.split(F.upper(F.trim("text")), r"\s+")).alias("name"))
+    if names is not None:
+        tokens = tokens.join(broadcast_if_small(names.select("name").distinct(), NAMES_BROADCAST_ROWS), "name", "left_semi")
     counts = tokens.where(F.col("name") != "").groupBy("name", "doc_id").agg(F.count(F.lit(1)).alias("hits"))
     best = counts.groupBy("name").agg(F.min_by(F.struct("doc_id", "hits"),
                                                F.struct(F.negative("hits"), F.col("doc_id"))).alias("b"))
@@ -35,16 +45,22 @@ def best_profiles(documents: DataFrame) -> DataFrame:
 
 
 def attach_profiles(names: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each name with its best profile document and text; null when no document holds it."""
-    profiles = best_profiles(documents).join(documents.select("doc_id", F.col("text").alias("summary")), "doc_id")
+    """Each name with its best profile document and text; null when no document holds it.
+
+    The best documents are chosen by their ids; only then are their texts looked up.
+    """
+    names = materialize(names, "profile-names")
+    best = materialize(best_profiles(documents, names), "best-profiles")
+    profiles = documents.select("doc_id", F.col("text").alias("summary")).join(
+        broadcast_if_small(best, NAMES_BROADCAST_ROWS), "doc_id")
     return names.join(profiles, "name", "left").select("name", "doc_id", "hits", "summary")
 
 
-def profile_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(name, score)``: the actor probability of each name's best profile."""
+def profile_scores(documents: DataFrame, labels: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """``(name, score)``: the actor probability of each name's best profile; of ``names`` only when given."""
     model, vocab = train_text_classifier(profiles_from_documents(documents, labels))
     probs = score_probability(documents.select("doc_id", "text"), model, vocab)
-    return best_profiles(documents).join(probs, "doc_id").select("name", F.col("prob_pct").alias("score"))
+    return best_profiles(documents, names).join(probs, "doc_id").select("name", F.col("prob_pct").alias("score"))
 
 
 def first_seen(sentences: DataFrame, actors: DataFrame) -> DataFrame:
@@ -90,8 +106,8 @@ def register_new_actors_job(spark: SparkSession, tables_dir: str, registry_dir:
     """Score the unknown names of all articles and insert the absent ones into the registry at
     ``registry_dir`` (empty when not given); the result is written to ``output_dir`` when given."""
     registry = spark.read.schema(REGISTRY).parquet(registry_dir) if registry_dir else None
-    scores = profile_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    names = first_seen(sentences_of(spark, tables_dir), read_table(spark, tables_dir, "actors"))
+    names = materialize(first_seen(sentences_of(spark, tables_dir), read_table(spark, tables_dir, "actors")), "new-names")
+    scores = profile_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), names)
     updated = register_new_actors(registry, score_names(names, scores))
     if output_dir:
         updated.write.mode("overwrite").parquet(output_dir)

@@ -62,6 +62,17 @@ def test_best_profile_prefers_most_hits_then_smaller_id(spark):
     assert got["ALMA"] == 2 and got["BRUNO"] == 3
 
 
+def test_profiles_are_counted_only_for_the_names_asked_for(spark):
+    # Documents and names are made up for the test.
+    docs = spark.createDataFrame([(1, "alma said alma"), (2, "Alma bruno"), (3, "bruno bruno"), (4, None)],
+                                 "doc_id long, text string")
+    names = spark.createDataFrame([("ALMA",), ("CARLA",), (None,), ("ALMA",)], "name string")
+    assert [tuple(r) for r in registry.best_profiles(docs, names).collect()] == [("ALMA", 1, 2)]
+    got = sorted(map(tuple, registry.attach_profiles(names, docs).collect()), key=str)
+    assert got == [("ALMA", 1, 2, "alma said alma"), ("ALMA", 1, 2, "alma said alma"),
+                   ("CARLA", None, None, None), (None, None, None, None)]
+
+
 def test_stories_survive_xml_files(spark, scratch):
     # Invented text with markup, characters that XML can't hold, and words that readers take for null.
     story = 'Ann said "a < b & c > d" \x01\x0b to them.\n\tÜber 中文 😀 ]]> <Sentence id="7"> went on.  null'
