@@ -50,6 +50,18 @@ def test_date_forms(spark):
     assert first == 1
 
 
+def test_only_words_that_open_a_phrase_give_ngrams(spark):
+    texts = spark.createDataFrame([(1, ["A", "B", "A"]), (2, []), (3, None), (4, ["B", "C", "A", "B", "C"])], "id int, tokens array<string>")
+    lexicon = spark.createDataFrame([("A B", "x"), ("A B C", "y"), ("A", "z"), ("C D", "w"), (None, "n"), ("A B", "v")],
+                                    "phrase string, tag string")
+    hits = match_all(texts, ["id"], "tokens", lexicon, lexicon_cols=["tag"])
+    assert sorted((r.id, r.start, r.n_tokens, r.phrase, r.tag) for r in hits.collect()) == [
+        (1, 1, 1, "A", "z"), (1, 1, 2, "A B", "v"), (1, 1, 2, "A B", "x"), (1, 3, 1, "A", "z"),
+        (4, 3, 1, "A", "z"), (4, 3, 2, "A B", "v"), (4, 3, 2, "A B", "x"), (4, 3, 3, "A B C", "y")]
+    # Only the words of each text are exploded, not all its n-grams.
+    assert "sequence(" not in hits._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_leftmost_longest_skips_overlaps(spark):
     texts = spark.createDataFrame([("s1", ["A", "B", "C", "D"])], "id string, tokens array<string>")
     lexicon = spark.createDataFrame([("A B",), ("B C",), ("C D",)], "phrase string")
