@@ -72,3 +72,28 @@ def test_each_tree_is_read_and_solved_once(spark):
     plan = events.phrase_heads(parsed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("aggregate(") == 1
+
+
+def test_verbs_and_patterns_are_coded_without_a_shuffle(spark):
+    # Verb entries, patterns and the parse are made up for the test.
+    verbs = spark.createDataFrame([
+        (3, "CALL", "010", "CALL", None, ["CALLED"], "010", "011"),
+        (1, "CALL OFF", "020", "CALL", "OFF", ["CALLED"], "020", None),
+        (2, "CALL ON", "030", "CALL", "ON", ["CALLED"], "030", None),
+        (4, "BREAK UP", "040", "BREAK", "UP", ["BROKE"], "040", None),
+    ], VERB)
+    patterns = spark.createDataFrame([(1, "CALL", "099", [("after", None, "TALKS", [])])],
+                                     "pattern_id long, verb_class string, code string, "
+                                     "slots array<struct<side:string,prep:string,head:string,modifiers:array<string>>>")
+    synsets = spark.createDataFrame([("&X", ["Y"])], "name string, members array<string>")
+    parsed = _parsed(spark, [f"(S (NP (NNP Sudia)) (VP {rest}))" for rest in (
+        "(VBD called) (NP (NNP Norland))", "(VBD called) (PRT (RP off)) (NP (NNS talks))",
+        "(VBD called) (PP (IN on) (NP (NNP Norland)))", "(VBD called) (NP (NNS talks))",
+        "(VBD broke) (NP (NNS talks))", "(VBD left)")])
+    clauses = events.clause_rows(parsed)
+    coded = events.match_verb_patterns(events.code_verbs(clauses, verbs), patterns, synsets)
+    got = {r.doc_id: (r.verb_class, r.code, r.pattern_id) for r in coded.collect()}
+    assert got == {"d0": ("CALL", "010", None), "d1": ("CALL OFF", "020", None), "d2": ("CALL ON", "030", None),
+                   "d3": ("CALL", "099", 1), "d4": ("BREAK UP", None, None), "d5": (None, None, None)}
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "doc_id" in line]
