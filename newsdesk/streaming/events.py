@@ -17,6 +17,7 @@ from newsdesk.plans.discovery import article_person_tokens, count_mentions
 from newsdesk.plans.events import (
     KEYS,
     clause_roles,
+    coding_sentences,
     compose_nested_events,
     count_issues,
     dedupe_story_events,
@@ -25,7 +26,6 @@ from newsdesk.plans.events import (
     event_candidates,
     tag_actor_mentions,
     unmatched_noun_words,
-    written_parses,
 )
 from newsdesk.session import materialize, run_folder
 from newsdesk.sources.articles import ingest_articles
@@ -34,7 +34,7 @@ from newsdesk.streaming.runner import read_epochs, run_batches, write_epoch
 
 
 def _code_batch(sentences: DataFrame, lex: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    parsed = written_parses(sentences, lex["discards"])
+    parsed = materialize(coding_sentences(sentences, lex["discards"]), "stream-parsed")
     mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
     roles = materialize(clause_roles(parsed, mentions, lex), "stream-roles")
     events = (emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
@@ -46,7 +46,7 @@ def code_events_stream(stream: DataFrame, lex: dict[str, DataFrame], output: str
                        available_now: bool = True):
     """Code each micro-batch into story events under ``output/events``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        sentences = materialize(ingest_articles(batch, fields=["sentence", "parse_sentence"])[0], "stream-sentences")
+        sentences, _ = ingest_articles(batch)
         run = _code_batch(sentences, lex)
         event_sentences = run["parsed"].join(run["events"].select(*KEYS).distinct(), KEYS, "left_semi")
         story = dedupe_story_events(run["events"], count_issues(event_sentences, lex["issues"]))
@@ -79,7 +79,7 @@ def discover_actors_stream(stream: DataFrame, lex: dict[str, DataFrame], output:
                            available_now: bool = True, n: int = 10):
     """Per micro-batch, each article's top names among the unknown people of its event sentences."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        sentences = materialize(ingest_articles(batch, fields=["sentence", "parse_sentence", "ner"])[0], "stream-sentences")
+        sentences, _ = ingest_articles(batch)
         run = _code_batch(sentences, lex)
         unmatched = unmatched_noun_words(run["parsed"], run["mentions"], run["events"])
         candidates = event_candidates(unmatched, article_person_tokens(sentences))
