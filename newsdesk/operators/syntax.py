@@ -65,24 +65,3 @@ def nearest_ancestor(start: Column, depth: Column, labels: list[str]) -> Column:
 
     steps = F.sequence(F.lit(1), F.greatest(depth, F.lit(1)))
     return F.aggregate(steps, init, step, lambda acc: acc["found"])
-
-
-def climb_while(start: Column, depth: Column, label: str,
-                carry: Callable[[Column], Column]) -> Column:
-    """Walk up from ``start`` while the parent has ``label``.
-
-    Returns ``struct(top, flag)``: the last node reached and the OR of
-    ``carry(node)`` over the nodes passed, ``start`` included.
-    """
-    init = F.struct(start.alias("top"), carry(node(start)).alias("flag"), F.lit(False).alias("done"))
-
-    def step(acc: Column, _: Column) -> Column:
-        up = parent_of(acc["top"])
-        go = ~acc["done"] & up.isNotNull() & (label_of(up) == label)
-        return F.struct(
-            F.when(go, up).otherwise(acc["top"]).alias("top"),
-            (acc["flag"] | (go & carry(node(up)))).alias("flag"),
-            (acc["done"] | ~go).alias("done"))
-
-    steps = F.sequence(F.lit(1), F.greatest(depth, F.lit(1)))
-    return F.aggregate(steps, init, step, lambda acc: F.struct(acc["top"].alias("top"), acc["flag"].alias("flag")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import upper_tokens
+from newsdesk.functions.parse_trees import TREE_PARTS
 from newsdesk.operators.phrases import leftmost_longest, match_all
 from newsdesk.operators.syntax import node
 from newsdesk.plans.articles import codes_at_date, sentences_of
@@ -29,7 +30,7 @@ def phrases_around(sentences: DataFrame, candidates: DataFrame) -> DataFrame:
     holding = sentences.join(names, "doc_id").where(F.arrays_overlap(upper_tokens("sentence"), "names"))
     around = F.filter(F.arrays_zip(F.col("tokens").alias("name"), F.col("token_np").alias("np_id")),
                       lambda t: F.array_contains("names", t["name"]) & t["np_id"].isNotNull())
-    found = parsed_sentences(holding).select("doc_id", "sent_pos", "story_date", "tokens", "nodes",
+    found = parsed_sentences(holding, TREE_PARTS).select("doc_id", "sent_pos", "story_date", "tokens", "nodes",
                                              F.explode(F.array_distinct(around)).alias("t"))
     phrase = node(F.col("t.np_id"))
     words = F.slice("tokens", phrase["first_token"], phrase["last_token"] - phrase["first_token"] + 1)
@@ -47,7 +48,7 @@ def suggest_new_actor_codes(sentences: DataFrame, actors: DataFrame, agents: Dat
     phrases = materialize(phrases_around(sentences, candidates), "name-phrases")
     hits = match_all(phrases.dropDuplicates(PHRASE_KEYS), [*PHRASE_KEYS, "story_date"], "tokens",
                      actor_and_agent_lexicon(actors, agents), lexicon_cols=["kind", "role"])
-    kept = leftmost_longest(hits, [*PHRASE_KEYS, "story_date"], rank=[F.asc("kind"), F.asc("phrase")])
+    kept = leftmost_longest(hits, [*PHRASE_KEYS, "story_date"], rank=["kind", "phrase"])
     coded = codes_at_date(kept.where("kind = 'actor'").select(*PHRASE_KEYS, "phrase", "story_date").distinct(),
                           actors, PHRASE_KEYS)
     finds = (coded.select(*PHRASE_KEYS, F.lit("actor").alias("kind"), "code")

@@ -37,8 +37,7 @@ def _code_batch(sentences: DataFrame, lex: dict[str, DataFrame]) -> dict[str, Da
     parsed = materialize(coding_sentences(sentences, lex["discards"]), "stream-parsed")
     mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
     roles = materialize(clause_roles(parsed, mentions, lex), "stream-roles")
-    events = (emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
-              .join(parsed.select(*KEYS, "story_date", "batch"), KEYS))
+    events = emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
     return {"parsed": parsed, "mentions": mentions, "events": events}
 
 

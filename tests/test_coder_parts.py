@@ -97,3 +97,35 @@ def test_verbs_and_patterns_are_coded_without_a_shuffle(spark):
                    "d3": ("CALL", "099", 1), "d4": ("BREAK UP", None, None), "d5": (None, None, None)}
     plan = coded._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "doc_id" in line]
+
+
+def test_clauses_are_found_while_parses_are_read(spark):
+    # The parses are written by hand for the test.
+    parsed = _parsed(spark, [
+        "(S (NP (NNP Norland)) (VP (MD will) (RB not) (VP (VB plan) (S (VP (TO to) (VP (VB aid) (NP (PRP itself))))))))",
+        "(S (NP (NP (NNP Sudia)) (SBAR (WHNP (WDT which)) (S (VP (VBD attacked) (NP (NNS rebels)) (PP (IN in) (NP (NNP Pella))))))) "
+        "(VP (VBD was) (VP (VBN blamed))))"])
+    clauses = events.clause_rows(parsed)
+    got = {r.verb: r for r in clauses.collect()}
+    assert set(got) == {"PLAN", "AID", "ATTACKED", "BLAMED"}
+    assert got["PLAN"].negated and not got["AID"].negated and got["BLAMED"].passive
+    assert got["AID"].subject_np is None and got["AID"].own_subject == got["PLAN"].subject_np == 1
+    assert got["AID"].parent_clause == got["PLAN"].clause_id
+    assert got["ATTACKED"].subject_np == 2
+    assert [(p.side, p.prep, p.head, p.words) for p in got["ATTACKED"].phrases] == [
+        ("before", None, "SUDIA", ["SUDIA"]), ("after", None, "REBELS", ["REBELS"]), ("after", "IN", "PELLA", ["PELLA"])]
+    plan = clauses._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "lambda" not in plan
+
+
+def test_mentions_are_shuffled_once(spark):
+    # Dictionary entries and the parse are made up for the test.
+    role = "array<struct<code:string,valid_from:string,valid_to:string>>"
+    actors = spark.createDataFrame([(1, "NORLAND", ["OLD NORLAND"], [("NRL", None, None)])],
+                                   f"entry_no int, root string, aliases array<string>, roles {role}")
+    agents = spark.createDataFrame([(1, "REBEL", None, "REB")], "entry_no int, phrase string, plural string, code string")
+    parsed = _parsed(spark, ["(S (NP (JJ Old) (NNP Norland) (NN rebel)) (VP (VBD left)))"])
+    mentions = events.tag_actor_mentions(parsed, actors, agents)
+    assert sorted((r.start, r.phrase, r.code) for r in mentions.collect()) == [(1, "OLD NORLAND", "NRL"), (3, "REBEL", "REB")]
+    plan = mentions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len([line for line in plan.splitlines() if "hashpartitioning(doc_id" in line]) == 1
