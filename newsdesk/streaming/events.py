@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdesk.plans.articles import LEAD
 from newsdesk.plans.discovery import article_person_tokens, count_mentions
 from newsdesk.plans.events import (
     KEYS,
     clause_roles,
-    coding_sentences,
     compose_nested_events,
     count_issues,
     dedupe_story_events,
@@ -26,6 +26,7 @@ from newsdesk.plans.events import (
     event_candidates,
     tag_actor_mentions,
     unmatched_noun_words,
+    written_parses,
 )
 from newsdesk.session import materialize, run_folder
 from newsdesk.sources.articles import ingest_articles
@@ -33,11 +34,12 @@ from newsdesk.streaming.articles import article_stream, top_names_per_article
 from newsdesk.streaming.runner import read_epochs, run_batches, write_epoch
 
 
-def _code_batch(sentences: DataFrame, lex: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    parsed = materialize(coding_sentences(sentences, lex["discards"]), "stream-parsed")
-    mentions = tag_actor_mentions(parsed, lex["actors"], lex["agents"])
-    roles = materialize(clause_roles(parsed, mentions, lex), "stream-roles")
-    events = emit_event_dyads(compose_nested_events(roles, lex["code_rules"]))
+def _code_batch(batch: DataFrame, lex: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    sentences, _ = ingest_articles(batch, LEAD, ["sentence", "parse_sentence"])
+    parsed = written_parses(sentences, lex["discards"])
+    mentions = materialize(tag_actor_mentions(parsed, lex["actors"], lex["agents"]), "stream-mentions")
+    roles = clause_roles(parsed, mentions, lex)
+    events = materialize(emit_event_dyads(compose_nested_events(roles, lex["code_rules"])), "stream-events")
     return {"parsed": parsed, "mentions": mentions, "events": events}
 
 
@@ -45,11 +47,10 @@ def code_events_stream(stream: DataFrame, lex: dict[str, DataFrame], output: str
                        available_now: bool = True):
     """Code each micro-batch into story events under ``output/events``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        sentences, _ = ingest_articles(batch)
-        run = _code_batch(sentences, lex)
+        run = _code_batch(batch, lex)
         event_sentences = run["parsed"].join(run["events"].select(*KEYS).distinct(), KEYS, "left_semi")
         story = dedupe_story_events(run["events"], count_issues(event_sentences, lex["issues"]))
-        batches = sentences.select("doc_id", "batch").distinct()
+        batches = run["parsed"].select("doc_id", "batch").distinct()
         write_epoch(story.join(batches, "doc_id"), f"{output}/events", epoch_id)
         write_epoch(batch.select("doc_id", "batch").distinct(), f"{output}/copies", epoch_id)
 
@@ -78,12 +79,12 @@ def discover_actors_stream(stream: DataFrame, lex: dict[str, DataFrame], output:
                            available_now: bool = True, n: int = 10):
     """Per micro-batch, each article's top names among the unknown people of its event sentences."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        sentences, _ = ingest_articles(batch)
-        run = _code_batch(sentences, lex)
+        sentences, _ = ingest_articles(batch, fields=["sentence", "ner"])
+        run = _code_batch(batch, lex)
         unmatched = unmatched_noun_words(run["parsed"], run["mentions"], run["events"])
         candidates = event_candidates(unmatched, article_person_tokens(sentences))
         top = top_names_per_article(count_mentions(sentences, candidates), n)
-        batches = sentences.select("doc_id", "batch").distinct()
+        batches = run["parsed"].select("doc_id", "batch").distinct()
         write_epoch(top.join(batches, "doc_id"), f"{output}/names", epoch_id)
         write_epoch(batch.select("doc_id", "batch").distinct(), f"{output}/copies", epoch_id)
 

@@ -49,3 +49,9 @@ def test_event_stream_equals_batch(spark, tiny_dir):
     stream = event_streams.stream_code_events_job(spark, tiny_dir).select(
         "doc_id", "source", "target", "code", "sent_ids")
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_a_batch_of_the_event_stream_is_coded_once(spark, tiny_dir):
+    run = event_streams._code_batch(read_table(spark, tiny_dir, "articles"), events.dictionaries(spark, tiny_dir))
+    plan = run["events"]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and run["events"].count() > 0
