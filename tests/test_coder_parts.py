@@ -43,6 +43,9 @@ def test_issue_variants_and_counts(spark):
     got = {(r.doc_id, r.issue): r.n for r in events.count_issues(sentences, issues).collect()}
     # Shortest match first at each position, scanning left to right: TALKS lies inside PEACE TALKS.
     assert got == {("d1", "PEACE"): 1, ("d1", "ENERGY"): 2, ("d3", "PEACE"): 1}
+    # Exclusions are told from the same hits as the counts.
+    plan = events.count_issues(sentences, issues)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1
 
 
 def _parsed(spark, parses):

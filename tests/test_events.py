@@ -199,6 +199,13 @@ def test_pronouns_take_clause_subjects(spark, lexicons):
     assert got == {"d0": ["NRL"], "d1": ["SUD"]}
 
 
+def test_each_clause_is_composed_once(spark, lexicons):
+    # The sentence is made up for the test.
+    frame = _sentences(spark, [("Norland attacked Sudia .", "(ROOT (S (NP (NNP Norland)) (VP (VBD attacked) (NP (NNP Sudia))) (. .)))")])
+    coded = events.sentence_events(frame, lexicons)
+    assert coded._jdf.queryExecution().optimizedPlan().toString().count("aggregate(sequence(1") == 1
+
+
 def test_dates_change_the_actor_code(spark, lexicons):
     actors, agents, discards = lexicons["actors"], lexicons["agents"], lexicons["discards"]
     text, parse = "Oren Tall attacked Sudia .", ("(ROOT (S (NP (NNP Oren) (NNP Tall)) (VP (VBD attacked) "
